@@ -171,3 +171,213 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(relation).alias("relation"), "key_value", "rows"))
     return rel.union_batches(*parts)
+
+
+# -- projections, filters and field priorities ----------------------------------------
+
+def conform_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listing fields renamed into the shared vocabulary, every row kept."""
+    return rel.conform_columns(_raw(spark, root, "raw_listings"), {
+        "product_id": "id", "ean": "ean", "product_name": "name", "vendor_name": "vendor",
+        "image_url": "image", "updated_at": "updated_at", "product_weight": "weight",
+        "weight_unit": "weight_unit", "product_desc": "description"})
+
+
+def conform_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry fields renamed into the shared vocabulary, every row kept."""
+    return rel.conform_columns(_raw(spark, root, "raw_registry"), star.REGISTRY_VOCABULARY)
+
+
+def filter_valid_key(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows with a usable barcode (not NULL, not exactly '')."""
+    return rel.filter_valid_key(_raw(spark, root, "raw_listings"), "ean") \
+        .select("id", "ean", "updated_at", "batch_date")
+
+
+def filter_any_present(spark: SparkSession, root: str) -> DataFrame:
+    """Merged products that have a vendor name or a location number."""
+    merged, _ = _merged(spark, root, "filter_any_present")
+    return rel.filter_any_present(merged, ["vendor_name", "gln"]).select("ean", "vendor_name", "gln")
+
+
+def extract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The listing's store struct lifted to columns."""
+    return rel.extract_fields(_raw(spark, root, "raw_listings"), star.STORE_FIELDS, keep=["id"])
+
+
+def _listing_registry(spark: SparkSession, root: str):
+    listings = star.flatten_listings(_raw(spark, root, "raw_listings")).alias("l")
+    registry = star.flatten_registry(_raw(spark, root, "raw_registry")).alias("r")
+    return listings.join(registry, F.col("l.ean") == F.col("r.ean"), "left")
+
+
+def prefer_source(spark: SparkSession, root: str) -> DataFrame:
+    """Listings win name, ingredients and allergens; the registry wins the vendor."""
+    return _listing_registry(spark, root).select(
+        F.col("l.ean").alias("ean"),
+        *rel.prefer_source({"product_name": ["l.product_name", "r.product_name"],
+                            "ingredients": ["l.ingredients", "r.ingredients"],
+                            "allergens": ["l.allergens", "r.allergens"],
+                            "vendor_raw": ["r.vendor_name", "l.vendor_name"]}))
+
+
+def prefer_array(spark: SparkSession, root: str) -> DataFrame:
+    """The listing's nutrition array unless it is missing, else the registry's."""
+    from larder.functions.nested import prefer_array as choose
+    return _listing_registry(spark, root).select(
+        F.col("l.ean").alias("ean"),
+        choose("l.nutrition", "r.nutrition").alias("nutrition"),
+        F.when(F.col("l.nutrition").isNotNull(), F.lit("listing"))
+        .otherwise(F.lit("registry")).alias("source"))
+
+
+def prefer_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Weight and unit as a pair from whichever source has both, listing first."""
+    from larder.functions.nested import prefer_complete as choose
+    pair = choose(["l.product_weight", "l.weight_unit"], ["r.product_weight", "r.weight_unit"],
+                  ["product_weight", "weight_unit"])
+    return _listing_registry(spark, root).select(
+        F.col("l.ean").alias("ean"), pair.product_weight.alias("product_weight"),
+        pair.weight_unit.alias("weight_unit"))
+
+
+def enrich_join(spark: SparkSession, root: str) -> DataFrame:
+    """Latest listing per barcode left-joined to the latest registry record."""
+    return _listing_registry(spark, root).select(
+        F.col("l.ean").alias("ean"), F.col("l.product_id").alias("product_id"),
+        F.col("r.updated_at").alias("registry_updated_at"),
+        F.col("r.ean").isNotNull().alias("matched"))
+
+
+# -- aggregations and windows ---------------------------------------------------------
+
+def keep_repeated(spark: SparkSession, root: str) -> DataFrame:
+    """Merged rows whose category id occurs more than once."""
+    merged, _ = _merged(spark, root, "keep_repeated")
+    return rel.keep_repeated(merged, "category_id").select("ean", "category_id")
+
+
+def repeated_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Category ids carried by more than one merged product, with counts."""
+    merged, _ = _merged(spark, root, "repeated_keys")
+    return rel.repeated_keys(merged, "category_id", count_name="products")
+
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct store quadruples named by the raw listings."""
+    stores = rel.extract_fields(_raw(spark, root, "raw_listings"), star.STORE_FIELDS)
+    return rel.distinct_rows(stores, list(star.STORE_FIELDS))
+
+
+def collect_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct location numbers per registry vendor name, ascending."""
+    return rel.collect_distinct(_raw(spark, root, "raw_registry"), ["firmaNavn"], "gln", "glns")
+
+
+def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """Newest raw listing per listing id; ties go to the later batch."""
+    raw = _raw(spark, root, "raw_listings")
+    order = [F.col("updated_at").desc_nulls_last(), F.col("batch_date").desc_nulls_last()]
+    return rel.latest_per_key(raw, ["id"], order).select("id", "ean", "updated_at", "batch_date",
+                                                         "current_price")
+
+
+def one_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """One row per category id of the merged table, chosen deterministically."""
+    merged, _ = _merged(spark, root, "one_per_key")
+    return star.dim_category(merged, min_products=1)
+
+
+def newest_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most recently updated raw listings, ranked."""
+    raw = _raw(spark, root, "raw_listings").select("id", "ean", "name", "updated_at")
+    order = [F.col("updated_at").desc_nulls_last(), F.col("id").desc_nulls_last(),
+             F.col("ean").asc_nulls_first(), F.col("name").asc_nulls_first()]
+    return rel.newest_sample(raw, order, 100).select(
+        F.col("rank").cast("int").alias("rank"), "id", "ean", "name", "updated_at")
+
+
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The raw listing batches as separate inputs, unioned back by column name.
+
+    Each batch is the table filtered on its ``batch_date`` partition value; the
+    batch dates come from a distributed distinct and only they reach the driver.
+    """
+    raw = _raw(spark, root, "raw_listings").select("id", "ean", "updated_at", "batch_date")
+    dates = [r[0] for r in raw.select("batch_date").distinct().orderBy("batch_date").collect()]
+    return rel.union_batches(*[raw.filter(F.col("batch_date") == d) for d in dates])
+
+
+def load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct records per raw table and batch date."""
+    parts = []
+    for name in ["raw_listings", "raw_registry", "raw_stores"]:
+        counts = rel.count_rows(_raw(spark, root, name), ["batch_date"])
+        parts.append(counts.select(F.lit(name).alias("table_name"), "batch_date", "records",
+                                   "distinct_records"))
+    return rel.union_batches(*parts)
+
+
+def raw_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw listing rows stored more than once, with their number of copies."""
+    return rel.duplicate_rows(_raw(spark, root, "raw_listings")).select(
+        "id", "ean", "updated_at", "batch_date", "copies")
+
+
+# -- scalar functions over whole tables ----------------------------------------------
+
+def allergen_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's allergens that it contains or may contain, as text."""
+    return _raw(spark, root, "raw_listings").select("id", star.listing_allergens().alias("allergens"))
+
+
+def reshape_nutrition(spark: SparkSession, root: str) -> DataFrame:
+    """Registry nutrition declarations as uniform (name, amount, unit) elements."""
+    return _raw(spark, root, "raw_registry").select("epdNr", "gtin",
+                                                    star.registry_nutrition().alias("nutrition"))
+
+
+def cast_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing nutrition amount as a fixed-point decimal, with the weight as double."""
+    from larder.functions.nested import cast_decimal
+    raw = _raw(spark, root, "raw_listings").select("id", "weight",
+                                                   F.posexplode("nutrition").alias("pos", "n"))
+    return raw.select("id", F.col("pos").cast("int").alias("pos"),
+                      cast_decimal(F.col("n.amount")).alias("amount"),
+                      F.col("weight").cast("double").alias("weight"))
+
+
+def normalize_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct listing vendor and its cleaned name (suffix needs no space)."""
+    vendors = _raw(spark, root, "raw_listings").select("vendor").filter(F.col("vendor").isNotNull())
+    return vendors.distinct().select("vendor", text_fns.normalize_vendor("vendor").alias("vendor_clean"))
+
+
+def normalize_vendor_whole_word(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct listing vendor cleaned of a whole-word legal suffix only."""
+    vendors = _raw(spark, root, "raw_listings").select("vendor").filter(F.col("vendor").isNotNull())
+    return vendors.distinct().select(
+        "vendor", text_fns.normalize_vendor("vendor", whole_word=True).alias("vendor_clean"))
+
+
+def canonical_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's category array as compact JSON."""
+    return _raw(spark, root, "raw_listings").select(
+        "id", key_fns.canonical_json("category").alias("category_json"))
+
+
+def hash_key(spark: SparkSession, root: str) -> DataFrame:
+    """MD5 key of each registry row's category and vendor, or the sentinel."""
+    return _raw(spark, root, "raw_registry").select(
+        "epdNr", key_fns.hash_key("varegruppenavn", "firmaNavn").alias("key"))
+
+
+def row_id(spark: SparkSession, root: str) -> DataFrame:
+    """A stable UUID-shaped id per distinct listed barcode."""
+    eans = rel.filter_valid_key(_raw(spark, root, "raw_listings").select("ean"), "ean").distinct()
+    return eans.select("ean", key_fns.row_id("ean").alias("row_id"))
+
+
+def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listing barcodes read as integers: the registry lookup keys."""
+    return rel.distinct_keys(_raw(spark, root, "raw_listings"), "ean")
