@@ -381,3 +381,57 @@ def row_id(spark: SparkSession, root: str) -> DataFrame:
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listing barcodes read as integers: the registry lookup keys."""
     return rel.distinct_keys(_raw(spark, root, "raw_listings"), "ean")
+
+
+# -- feeds ---------------------------------------------------------------------------
+
+def _pages(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    pages = _raw(spark, root, "feed_pages")
+    return pages.filter(F.col("feed") == feed) if feed else pages
+
+
+def paged_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Product records of every stored scan, following the page chain."""
+    from larder.sources import feeds
+    return feeds.paged_scan(_pages(spark, root, "products")).select(
+        "scan_id", "page", "pos", "id", "ean", "name", "vendor", "current_price", "store_code",
+        "created_at", "updated_at")
+
+
+def incremental_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Only the recent records of each newest-first product scan (5-day look-back)."""
+    from larder.sources import feeds
+    pages = _pages(spark, root, "products")
+    records = feeds.paged_scan(pages, with_text=True)
+    return feeds.incremental_scan(records, pages, days=5).select(
+        "scan_id", "page", "pos", "id", "ean", "created_at", "created_date", "cutoff")
+
+
+def grouped_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Store records of each retail chain's scans, concatenated without dedup."""
+    from larder.sources import feeds
+    return feeds.grouped_scan(_pages(spark, root, "stores"), _raw(spark, root, "chains"))
+
+
+def feed_scan_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Scans cut short by a failed page, and the stored pages lost after it."""
+    from larder.sources import feeds
+    return feeds.scan_rejects(_pages(spark, root))
+
+
+def iso_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every product record's created_at text and its calendar date in its own offset."""
+    from larder.sources import feeds
+    return feeds.created_dates(_pages(spark, root, "products")).select(
+        "scan_id", "page", "pos", "created_at_text", "created_date")
+
+
+def batch_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per scan: the extraction cutoff, the reload cutoff and the batch stamp."""
+    from larder.functions.dates import batch_window as window
+    runs = _pages(spark, root).groupBy("scan_id").agg(
+        F.min(F.struct("page", "fetched_at")).fetched_at.alias("run_ts"))
+    cutoff, stamp = window("run_ts", 5)
+    reload_cutoff, _ = window("run_ts", 2)
+    return runs.select("scan_id", cutoff.alias("cutoff"), reload_cutoff.alias("reload_cutoff"),
+                       stamp.alias("stamp"))
