@@ -435,3 +435,179 @@ def batch_window(spark: SparkSession, root: str) -> DataFrame:
     reload_cutoff, _ = window("run_ts", 2)
     return runs.select("scan_id", cutoff.alias("cutoff"), reload_cutoff.alias("reload_cutoff"),
                        stamp.alias("stamp"))
+
+
+# -- landing -----------------------------------------------------------------------
+
+# Parameters of the landing reports: where objects land, where CSV uploads go,
+# and the batch date the batch-level reports look at.
+LANDING_PREFIX = "gs://grocery-landing-test/landing/"
+UPLOAD_PREFIX = "gs://grocery-landing-test/uploads/"
+BATCH_DATE = "2024-02-07"
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return _raw(spark, root, "landed_lines")
+
+
+def discover_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Landed objects of the batch date under the landing prefix."""
+    from larder.sources import landing
+    return landing.discover_batch(landing.objects(_lines(spark, root)), LANDING_PREFIX,
+                                  BATCH_DATE.replace("-", "")).select("path")
+
+
+def route_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed .ndjson object's table, schema and key column, NULL when unrouted."""
+    from larder.sources import landing
+    return landing.route_files(landing.objects(_lines(spark, root))).select(
+        "path", "table_name", "schema", "key_column")
+
+
+def unrouted_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed .ndjson objects whose names match no table, with their line counts."""
+    from larder.sources import landing
+    routes = landing.route_files(landing.objects(_lines(spark, root)))
+    return routes.filter(F.col("schema").isNull()).select("path", "table_name",
+                                                          F.col("lines").cast("bigint"))
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty lines of landed .ndjson objects."""
+    from larder.sources import landing
+    return landing.read_lines(_lines(spark, root))
+
+
+def scan_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every CSV upload under the upload prefix."""
+    from larder.sources import landing
+    recs = landing.scan_csv(_lines(spark, root), UPLOAD_PREFIX)
+    return recs.select("path", "line_no", F.col("fields")["vendor"].alias("vendor"),
+                       F.col("fields")["gln"].alias("gln"))
+
+
+def _load_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    from larder.sources import landing
+    lines = _lines(spark, root)
+    routes = landing.route_files(landing.objects(lines))
+    good = landing.read_lines(lines)
+    return landing.check_objects(good, routes), good
+
+
+def load_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    """Strict load status of every routed landed object."""
+    status, _ = _load_status(spark, root)
+    return status.select("path", "schema", "status", "rows")
+
+
+def rejected_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed objects rejected whole, with the first bad line and why."""
+    status, _ = _load_status(spark, root)
+    return status.filter(F.col("status") == "rejected").select(
+        "path", "schema", F.col("first_bad_line").cast("int"), "reason")
+
+
+def parse_decimal_comma(spark: SparkSession, root: str) -> DataFrame:
+    """Registry amounts as they arrive in landed lines, decimal commas repaired."""
+    lines = _lines(spark, root).filter(F.col("path").contains("vda_product") & (F.col("value") != ""))
+    v = F.try_parse_json("value")
+    rec = lines.select("path", "line_no", v.alias("v")).filter(
+        F.schema_of_variant("v").startswith("OBJECT")
+        & F.array_contains(F.json_object_keys(F.to_json("v")), "mengde"))
+    m = F.try_variant_get("v", "$.mengde", "variant")
+    kind = F.schema_of_variant(m)
+    text = F.when(kind == "STRING", F.try_variant_get(m, "$", "string")) \
+        .when(kind != "VOID", F.to_json(m))
+    value = F.when(kind == "STRING", text_fns.parse_decimal_comma(text)) \
+        .otherwise(F.try_variant_get(m, "$", "double"))
+    return rec.select("path", "line_no", text.alias("mengde_raw"), value.alias("mengde"))
+
+
+def landed_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Registry lookup keys taken from the landed listing batch of the batch date."""
+    from larder.sources import landing
+    lines = _lines(spark, root)
+    selected = landing.discover_batch(landing.objects(lines), LANDING_PREFIX,
+                                      BATCH_DATE.replace("-", ""))
+    routes = landing.route_files(selected)
+    good = landing.read_lines(lines.join(selected.select("path"), "path", "left_semi"))
+    status = landing.check_objects(good, routes)
+    records = landing.accepted_records(good, status, "listings", keep=())
+    return rel.distinct_keys(records, "ean")
+
+
+def reload_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Load the batch date's landed objects into fresh raw tables; rows per table."""
+    from larder.plans import jobs
+    out = new_work_dir(spark, "reload_batch")
+    return jobs.reload_batch(_lines(spark, root), BATCH_DATE, out)["report"]
+
+
+def bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the single-object listing landing of 2024-01-03 whole, or fail it whole."""
+    from larder.plans import jobs
+    lines = _lines(spark, root)
+    path = f"{LANDING_PREFIX}kassal_product_data_20240103.ndjson"
+    out = new_work_dir(spark, "bulk_load")
+    status, rows = jobs.bulk_load(lines, path, "listings", f"{out}/raw_listings", "2024-01-03")
+    return spark.createDataFrame([(path, status, rows)], "path string, status string, rows_loaded bigint")
+
+
+def write_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    """The batch date's raw listings written as NDJSON and read back with the fixed schema."""
+    from larder import schemas
+    from larder.sources import landing
+    batch = _raw(spark, root, "raw_listings").filter(F.col("batch_date") == F.lit(BATCH_DATE).cast("date"))
+    path = f"{new_work_dir(spark, 'write_ndjson')}/kassal_product_data.ndjson"
+    landing.write_ndjson(batch.drop("batch_date"), path)
+    back = spark.read.schema(schemas.schema("listings")).json(path)
+    return back.select("id", "ean", "updated_at", "nutrition", "store")
+
+
+def land_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw listings of the run's cutoff date under their dated name."""
+    import datetime as dt
+    from larder.plans import jobs
+    run_ts = dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc)
+    cutoff = jobs.cutoff_of(run_ts, 5)
+    batch = _raw(spark, root, "raw_listings").filter(F.col("batch_date") == F.lit(cutoff)).drop("batch_date")
+    path, stamp, records = jobs.land_batch(batch, new_work_dir(spark, "land_batch"),
+                                           "kassal_product_data", run_ts, 5)
+    return spark.createDataFrame([(path, stamp, records)], "path string, stamp string, records bigint")
+
+
+def _raw_copy(spark: SparkSession, root: str, label: str) -> tuple[str, DataFrame]:
+    """The raw listing table stored partitioned by batch date in a fresh folder."""
+    from larder.sources import landing
+    table = f"{new_work_dir(spark, label)}/raw_listings"
+    source = _raw(spark, root, "raw_listings")
+    landing.append_raw(source, table)
+    return table, source
+
+
+def append_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Append the batch date's rows to the raw listing table again; rows per date."""
+    from larder.sources import landing
+    table, _ = _raw_copy(spark, root, "append_raw")
+    batch = spark.read.parquet(table).filter(F.col("batch_date") == F.lit(BATCH_DATE).cast("date"))
+    landing.append_raw(batch, table)
+    return spark.read.parquet(table).groupBy("batch_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def replace_raw_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the batch date by replacing its partition, twice; rows per date."""
+    from larder.sources import landing
+    table, source = _raw_copy(spark, root, "replace_raw_batch")
+    batch = source.filter(F.col("batch_date") == F.lit(BATCH_DATE).cast("date")).distinct()
+    for _ in range(2):
+        landing.append_raw(batch, table, replace=True)
+    return spark.read.parquet(table).groupBy("batch_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def materialize(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-listing table materialized twice under one name and read back by name."""
+    out = new_work_dir(spark, "materialize")
+    table = star.flatten_listings(_raw(spark, root, "raw_listings"))
+    for _ in range(2):
+        back = materialize_table(table, out, "flatten_listings")
+    return back.select("product_id", "ean", "updated_at")
