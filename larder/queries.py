@@ -611,3 +611,54 @@ def materialize(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         back = materialize_table(table, out, "flatten_listings")
     return back.select("product_id", "ean", "updated_at")
+
+
+# -- lookups, upserts, streams and end-to-end runs -----------------------------------------
+
+def keyed_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Registry records for every distinct listing barcode read as an integer."""
+    from larder.plans.refresh import keyed_lookup as lookup
+    keys = rel.distinct_keys(_raw(spark, root, "raw_listings"), "ean")
+    return lookup(keys, _raw(spark, root, "raw_registry")).select(
+        "gtin_key", "gtin", "produktnavn", "firmaNavn", "gln", "epdNr", "sistEndret", "mengde",
+        "mengdeType")
+
+
+def upsert_latest_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest listing per barcode after upserting every raw batch in date order."""
+    from larder.plans.upsert import upsert_batches
+    table = upsert_batches(spark, _raw(spark, root, "raw_listings"),
+                           new_work_dir(spark, "upsert_latest_listings"))
+    return table.select("product_id", "ean", "product_name", "updated_at", "allergens",
+                        "nutrition", "store")
+
+
+def stream_latest_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest listing per barcode kept as streaming state over the raw listing rows."""
+    from larder.streaming.latest import read_latest, run_latest_stream
+    raw = _raw(spark, root, "raw_listings")
+    work = new_work_dir(spark, "stream_latest_listings")
+    run_latest_stream(spark, root, raw.schema, f"{work}/checkpoint", f"{work}/latest",
+                      glob="raw_listings.parquet")
+    return read_latest(spark, f"{work}/latest")
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly run at the time of the newest product scan; returns the check report."""
+    from larder.plans.refresh import incremental_refresh as run
+    pages = _pages(spark, root, "products")
+    run_ts = pages.agg(F.max("fetched_at")).first()[0]
+    out = run(spark, pages, _raw(spark, root, "raw_registry"), _raw(spark, root, "raw_listings"),
+              _raw(spark, root, "raw_registry"), new_work_dir(spark, "incremental_refresh"), run_ts)
+    return out["report"]
+
+
+def initial_load(spark: SparkSession, root: str) -> DataFrame:
+    """The first full load from the feeds; returns the check report."""
+    from larder.plans.refresh import initial_load as run
+    pages = _pages(spark, root)
+    run_ts = pages.agg(F.min("fetched_at")).first()[0]
+    out = run(spark, pages.filter(F.col("feed") == "products"), pages.filter(F.col("feed") == "stores"),
+              _raw(spark, root, "chains"), _raw(spark, root, "raw_registry"),
+              new_work_dir(spark, "initial_load"), run_ts)
+    return out["report"]

@@ -34,8 +34,13 @@ def read_landed(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .text(root)
            .select(F.col("value"), F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("seq")))
+                   F.col("_metadata.file_block_start").alias("block")))
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of text read with ``path`` and ``block`` (split start) columns."""
+    raw = raw.withColumn("seq", F.monotonically_increasing_id())
     blocks = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"),
                                               F.min("seq").alias("first_seq"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
