@@ -40,9 +40,11 @@ def reload_batch(lines: DataFrame, batch_date: str, raw_root: str, prefix: str =
     selected = landing.discover_batch(landing.objects(lines), prefix, stamp, separator="_")
     routes = landing.route_files(selected)
     routed = routes.filter(F.col("schema").isNotNull())
-    good = landing.read_lines(lines.join(routed.select("path"), "path", "left_semi"))
+    # Selection is a predicate on each line's own path: no line is shuffled.
+    good = landing.read_lines(lines).filter(F.col("path").startswith(prefix)
+                                            & landing.selected_for(stamp, "_"))
     # One row per object: checkpointed so the appends and the report reuse it.
-    status = landing.check_objects(good, routes).checkpoint()
+    status = landing.check_objects(good).checkpoint()
     for kind in schemas.SCHEMAS_ORDER:
         rows = landing.accepted_records(good, status, kind, keep=())
         landing.append_raw(rows, f"{raw_root.rstrip('/')}/{schemas.RAW_TABLES[kind]}", batch_date,

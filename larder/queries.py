@@ -488,10 +488,8 @@ def scan_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     from larder.sources import landing
-    lines = _lines(spark, root)
-    routes = landing.route_files(landing.objects(lines))
-    good = landing.read_lines(lines)
-    return landing.check_objects(good, routes), good
+    good = landing.read_lines(_lines(spark, root))
+    return landing.check_objects(good), good
 
 
 def load_ndjson(spark: SparkSession, root: str) -> DataFrame:
@@ -526,12 +524,10 @@ def parse_decimal_comma(spark: SparkSession, root: str) -> DataFrame:
 def landed_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
     """Registry lookup keys taken from the landed listing batch of the batch date."""
     from larder.sources import landing
-    lines = _lines(spark, root)
-    selected = landing.discover_batch(landing.objects(lines), LANDING_PREFIX,
-                                      BATCH_DATE.replace("-", ""))
-    routes = landing.route_files(selected)
-    good = landing.read_lines(lines.join(selected.select("path"), "path", "left_semi"))
-    status = landing.check_objects(good, routes)
+    lines = landing.read_lines(_lines(spark, root))
+    good = lines.filter(F.col("path").startswith(LANDING_PREFIX)
+                        & landing.selected_for(BATCH_DATE.replace("-", "")))
+    status = landing.check_objects(good, ["listings"])
     records = landing.accepted_records(good, status, "listings", keep=())
     return rel.distinct_keys(records, "ean")
 

@@ -73,11 +73,26 @@ def discover_batch(objs: DataFrame, prefix: str, stamp: str, separator: str = ""
     or, for a part file, its directory's name does.  Case matters; dashed
     dates do not match.
     """
+    return objs.filter(F.col("path").startswith(prefix) & selected_for(stamp, separator))
+
+
+def selected_for(stamp: str, separator: str = "", path: str = "path") -> Column:
+    """True for objects of the batch ``stamp``: the object's own name, or for a
+    part file its directory's name, ends in ``<separator><stamp>.ndjson``."""
     suffix = f"{separator}{stamp}.ndjson"
-    base = F.regexp_extract("path", r"([^/]*)$", 1)
-    parent = F.regexp_extract("path", r"([^/]+)/[^/]*$", 1)
-    return objs.filter(F.col("path").startswith(prefix) &
-                       (base.endswith(suffix) | parent.endswith(suffix)))
+    base = F.regexp_extract(path, r"([^/]*)$", 1)
+    parent = F.regexp_extract(path, r"([^/]+)/[^/]*$", 1)
+    return base.endswith(suffix) | parent.endswith(suffix)
+
+
+def route_kind(path: Column | str = "path") -> Column:
+    """The schema kind of an object by substring of its name, first rule first;
+    NULL when no rule matches or the name is not ``*.ndjson``."""
+    name = object_name(path)
+    kind = F.lit(None).cast("string")
+    for needle, k in reversed(schemas.ROUTES):
+        kind = F.when(name.contains(needle), F.lit(k)).otherwise(kind)
+    return F.when(name.endswith(".ndjson"), kind)
 
 
 def route_files(objs: DataFrame) -> DataFrame:
@@ -88,9 +103,7 @@ def route_files(objs: DataFrame) -> DataFrame:
     first; names that match no rule get NULLs and are not loaded.
     """
     name = object_name()
-    kind = F.lit(None).cast("string")
-    for needle, k in reversed(schemas.ROUTES):
-        kind = F.when(name.contains(needle), F.lit(k)).otherwise(kind)
+    kind = route_kind()
     key = F.lit(None).cast("string")
     for k, column in schemas.KEY_COLUMNS.items():
         key = F.when(kind == k, F.lit(column)).otherwise(key)
@@ -238,18 +251,20 @@ def typed_record(v: Column, kind: str) -> list[Column]:
 
 # -- loading -----------------------------------------------------------------------------
 
-def check_objects(lines: DataFrame, routes: DataFrame) -> DataFrame:
+def check_objects(lines: DataFrame, kinds: Sequence[str] = tuple(schemas.SCHEMAS_ORDER)) -> DataFrame:
     """Per routed object: its status, rows, first bad line and reason.
 
-    ``lines`` are the non-empty lines (:func:`read_lines`); ``routes`` comes
-    from :func:`route_files`.  A single bad line rejects the whole object.
-    Each schema kind is checked in its own projection, so every line is
-    parsed once and checked against its own schema only.
+    ``lines`` are the non-empty lines (:func:`read_lines`) of the objects to
+    load.  Each line is routed by its own path, so no line is shuffled to
+    find its schema; only the per-object verdict is aggregated.  A single bad
+    line rejects the whole object.  Each schema kind is checked in its own
+    projection, so every line is parsed once and checked against its own
+    schema only.
     """
-    routed = lines.join(routes.filter(F.col("schema").isNotNull()).select("path", "schema"), "path")
+    routed = lines.withColumn("schema", route_kind()).filter(F.col("schema").isin(list(kinds)))
     parsed = routed.withColumn("_v", F.try_parse_json("value"))
     checked = None
-    for kind in schemas.SCHEMAS_ORDER:
+    for kind in kinds:
         part = parsed.filter(F.col("schema") == kind).select(
             "path", "schema", "line_no", line_problem("_v", kind).alias("problem"))
         checked = part if checked is None else checked.unionByName(part)

@@ -18,10 +18,8 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
     replaces its own earlier attempt instead of appending twice.
     """
     lines = landing.number_lines(batch)
-    routes = landing.route_files(landing.objects(lines))
-    routes = routes.filter(F.col("schema") == kind)
-    good = landing.read_lines(lines.join(routes.select("path"), "path", "left_semi"))
-    status = landing.check_objects(good, routes).checkpoint()
+    good = landing.read_lines(lines)
+    status = landing.check_objects(good, [kind]).checkpoint()
     rows = landing.accepted_records(good, status, kind)
     rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
     (status.filter(F.col("status") == "rejected")

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from larder.operators import relational as rel
 from larder.plans import star
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Columns the maintained table carries.
 LATEST_COLUMNS = ["ean", "product_id", "updated_at", "product_name", "vendor_name",
                   "current_price", "allergens"]
@@ -47,6 +49,12 @@ def run_latest_stream(spark: SparkSession, source_path: str, schema: StructType,
     source is a folder of Parquet files (optionally narrowed by ``glob``);
     files added later are picked up by the next run.
     """
+    # Barcode state grows with the catalogue and is never expired, so keep it
+    # in RocksDB rather than on the JVM heap (a restart reuses the provider the
+    # checkpoint was created with).
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "RocksDB" not in (spark.conf.get(key, "") or ""):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

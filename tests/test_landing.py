@@ -54,7 +54,7 @@ def test_strict_load_rejects_whole_objects(spark):
     })
     routes = landing.route_files(landing.objects(lines))
     status = {r.path.rsplit("/", 1)[1]: r for r in
-              landing.check_objects(landing.read_lines(lines), routes).collect()}
+              landing.check_objects(landing.read_lines(lines)).collect()}
     assert status["kassal_product_data_20240207.ndjson"].rows == 2
     bad = status["kassal_product_data_20240208.ndjson"]
     assert (bad.status, bad.first_bad_line, bad.reason) == ("rejected", 2, "unknown_field")
@@ -64,7 +64,7 @@ def test_strict_load_rejects_whole_objects(spark):
     assert "price_snapshot_20240207.ndjson" not in status
     unrouted = routes.filter(F.col("schema").isNull()).collect()
     assert [r.table_name for r in unrouted] == ["price_snapshot"]
-    statuses = landing.check_objects(landing.read_lines(lines), routes)
+    statuses = landing.check_objects(landing.read_lines(lines))
     reg = {r.gtin: r.mengde for r in landing.accepted_records(landing.read_lines(lines), statuses, "registry").collect()}
     assert reg == {"1": 1.5, "2": None}
     lst = landing.accepted_records(landing.read_lines(lines), statuses, "listings").first()
@@ -86,7 +86,7 @@ def test_reload_batch_is_idempotent_in_replace_mode(spark, tmp_path):
 def test_write_ndjson_round_trip(spark, tmp_path):
     lines = _lines(spark, {"gs://b/kassal_product_data_20240207.ndjson": [GOOD, GOOD]})
     routes = landing.route_files(landing.objects(lines))
-    status = landing.check_objects(landing.read_lines(lines), routes)
+    status = landing.check_objects(landing.read_lines(lines))
     rows = landing.accepted_records(landing.read_lines(lines), status, "listings", keep=())
     path = str(tmp_path / "out.ndjson")
     landing.write_ndjson(rows, path)
