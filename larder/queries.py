@@ -509,14 +509,14 @@ def parse_decimal_comma(spark: SparkSession, root: str) -> DataFrame:
     """Registry amounts as they arrive in landed lines, decimal commas repaired."""
     lines = _lines(spark, root).filter(F.col("path").contains("vda_product") & (F.col("value") != ""))
     v = F.try_parse_json("value")
-    rec = lines.select("path", "line_no", v.alias("v")).filter(
+    rec = lines.select("path", "line_no", "value", v.alias("v")).filter(
         F.schema_of_variant("v").startswith("OBJECT")
         & F.array_contains(F.json_object_keys(F.to_json("v")), "mengde"))
     m = F.try_variant_get("v", "$.mengde", "variant")
     kind = F.schema_of_variant(m)
-    text = F.when(kind == "STRING", F.try_variant_get(m, "$", "string")) \
-        .when(kind != "VOID", F.to_json(m))
-    value = F.when(kind == "STRING", text_fns.parse_decimal_comma(text)) \
+    # The member's own text: a string's content, or a number as written (2.0 stays 2.0).
+    text = F.get_json_object("value", "$.mengde")
+    value = F.when(kind == "STRING", text_fns.parse_decimal_comma(F.try_variant_get(m, "$", "string"))) \
         .otherwise(F.try_variant_get(m, "$", "double"))
     return rec.select("path", "line_no", text.alias("mengde_raw"), value.alias("mengde"))
 
