@@ -44,24 +44,25 @@ def chain_cuts(parsed: DataFrame) -> DataFrame:
 
     A page breaks the chain if its body failed (``failed``), if it is missing
     (``missing``), or if the page before it had no next link (``end``).  The cut
-    is the smallest such page; pages below it are included.
+    is the smallest such page; pages below it are included.  Failed and end
+    pages come from one aggregate over the parsed pages; missing pages need
+    only ``(scan_id, page)``, so their detection reads no body at all.
     """
-    meta = parsed.select("scan_id", "page", "ok", "has_next")
-    failed = meta.filter(~F.col("ok")).select("scan_id", F.col("page").alias("cut"),
-                                              F.lit(0).alias("kind"))
-    ended = meta.filter(F.col("ok") & ~F.col("has_next")).select(
-        "scan_id", (F.col("page") + 1).alias("cut"), F.lit(2).alias("kind"))
-    successors = meta.select("scan_id", (F.col("page") - 1).alias("page"))
-    gaps = meta.join(successors, ["scan_id", "page"], "left_anti").select(
-        "scan_id", (F.col("page") + 1).alias("cut"), F.lit(1).alias("kind"))
-    first = meta.groupBy("scan_id").agg(F.min("page").alias("first_page"))
-    no_first = first.filter(F.col("first_page") > 1).select(
-        "scan_id", F.lit(1).alias("cut"), F.lit(1).alias("kind"))
-    breaks = failed.unionByName(ended).unionByName(gaps).unionByName(no_first)
-    best = breaks.groupBy("scan_id").agg(F.min(F.struct("cut", "kind")).alias("b"))
-    return best.select("scan_id", F.col("b.cut").alias("cut"),
-                       F.element_at(F.array(F.lit("failed"), F.lit("missing"), F.lit("end")),
-                                    F.col("b.kind") + 1).alias("reason"))
+    brk = (F.when(~F.col("ok"), F.struct(F.col("page").alias("cut"), F.lit(0).alias("kind")))
+           .when(~F.col("has_next"), F.struct((F.col("page") + 1).alias("cut"), F.lit(2).alias("kind"))))
+    per_scan = parsed.groupBy("scan_id").agg(F.min(brk).alias("b"), F.min("page").alias("first_page"))
+    pages = parsed.select("scan_id", "page")
+    successors = pages.select("scan_id", (F.col("page") - 1).alias("page"))
+    gaps = (pages.join(successors, ["scan_id", "page"], "left_anti")
+            .groupBy("scan_id").agg(F.min(F.col("page") + 1).alias("gap")))
+    gap = F.when(F.col("first_page") > 1, F.lit(1)).otherwise(F.col("gap"))
+    best = per_scan.join(gaps, "scan_id", "left").select(
+        "scan_id", F.least(F.col("b"), F.when(gap.isNotNull(),
+                                              F.struct(gap.alias("cut"), F.lit(1).alias("kind")))).alias("b"))
+    return best.filter(F.col("b").isNotNull()).select(
+        "scan_id", F.col("b.cut").alias("cut"),
+        F.element_at(F.array(F.lit("failed"), F.lit("missing"), F.lit("end")),
+                     F.col("b.kind") + 1).alias("reason"))
 
 
 def included_pages(parsed: DataFrame) -> DataFrame:
