@@ -20,14 +20,37 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Partition settings for a run that reads about ``input_bytes``.
+
+    Adaptive execution can merge small shuffle partitions but cannot split
+    large ones (except skewed join partitions), so the shuffle starts with
+    enough partitions for the largest exchange, here as many as the input has
+    ``partition_bytes`` slices, and is coalesced down to that size at run time.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "larder",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
+                  extra_conf: dict | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session configured the way the jobs expect.
+
+    Pass ``input_bytes`` (the size of the raw tables a run reads) to size
+    shuffle and scan partitions for it; see :func:`sizing_conf`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes:
+        conf.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
