@@ -113,8 +113,8 @@ def scan_rejects(pages: DataFrame) -> DataFrame:
     """Scans cut short by a failed page: the page and how many stored pages follow it."""
     parsed = parse_pages(pages)
     cuts = chain_cuts(parsed).filter(F.col("reason") == "failed")
-    info = parsed.groupBy("scan_id").agg(F.first("feed", ignorenulls=True).alias("feed"),
-                                         F.first("chain", ignorenulls=True).alias("chain"))
+    info = parsed.groupBy("scan_id").agg(F.min("feed").alias("feed"),
+                                         F.min("chain").alias("chain"))
     later = parsed.select("scan_id", "page").join(cuts, "scan_id").filter(
         F.col("page") > F.col("cut")).groupBy("scan_id").agg(F.count(F.lit(1)).alias("lost"))
     return (cuts.join(info, "scan_id", "left").join(later, "scan_id", "left")
@@ -153,10 +153,16 @@ def created_dates(pages: DataFrame) -> DataFrame:
 def grouped_scan(pages: DataFrame, groups: DataFrame, group_key: str = "code") -> DataFrame:
     """Store records of each group's scans; a failed page ends only that scan.
 
-    ``groups`` is the fixed list of retail chains, so it is broadcast.
+    ``groups`` is the fixed list of retail chains, so it is broadcast.  The
+    per-scan chain table has one row per scan; adaptive execution broadcasts
+    it when its measured size allows, so pages are not shuffled by scan.
     """
     chains = F.broadcast(groups.select(F.col(group_key).alias("chain")).distinct())
-    scans = pages.join(chains, "chain", "left_semi")
+    # A scan belongs to the chain its pages name; a page that lost its chain
+    # value still belongs to its scan.
+    scan_chain = (pages.groupBy("scan_id").agg(F.min("chain").alias("chain"))
+                  .join(chains, "chain", "left_semi"))
+    scans = pages.drop("chain").join(scan_chain, "scan_id")
     recs = paged_scan(scans, STORE_FIELDS, with_timestamps=False,
                       keep=("chain", "scan_id", "page"))
     return recs.select(
