@@ -81,7 +81,17 @@ def flatten_listings(raw: DataFrame) -> DataFrame:
     barcode, and arrays are never NULL.
     """
     latest = rel.latest_per_key(rel.filter_valid_key(raw, "ean"), ["ean"], listing_order())
-    return latest.select(
+    return listing_rows(latest)
+
+
+def flattened_order():
+    """The listing order in flattened column names."""
+    return [F.col("updated_at").desc_nulls_last(), F.col("product_id").desc_nulls_last()]
+
+
+def listing_rows(raw: DataFrame) -> DataFrame:
+    """Raw listing rows in the flattened shape, without choosing one per barcode."""
+    return raw.select(
         F.col("id").alias("product_id"), "ean", F.col("name").alias("product_name"),
         "ingredients", F.col("vendor").alias("vendor_name"), F.col("image").alias("image_url"),
         "created_at", "updated_at", listing_allergens().alias("allergens"),

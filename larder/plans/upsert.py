@@ -9,21 +9,18 @@ from larder.operators import relational as rel
 from larder.plans import star
 
 
-def _flat_order():
-    return [F.col("updated_at").desc_nulls_last(), F.col("product_id").desc_nulls_last()]
-
-
 def upsert_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge one raw batch into the current latest-per-barcode table.
 
     A batch row replaces the stored row only if it wins under the same rule as
     a full rebuild (newest ``updated_at``, NULL last, then the larger id), so
     late losers and repeated rows change nothing, whatever the batch order.
+    The batch's valid rows and the stored rows meet in one window, so each
+    upsert shuffles once.
     """
-    incoming = star.flatten_listings(batch)
-    if current is None:
-        return incoming
-    return rel.latest_per_key(current.unionByName(incoming), ["ean"], _flat_order())
+    incoming = star.listing_rows(rel.filter_valid_key(batch, "ean"))
+    rows = incoming if current is None else current.unionByName(incoming)
+    return rel.latest_per_key(rows, ["ean"], star.flattened_order())
 
 
 def upsert_batches(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
