@@ -76,5 +76,4 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     """One row per rule: (table_name, column_name, rule, failures)."""
     parts = _failures(tables, rules)
     report = reduce(lambda a, b: a.unionByName(b), parts)
-    return report.select(F.col("table_name"), F.col("column_name"), F.col("rule"),
-                         F.col("failures").cast("bigint").alias("failures"))
+    return report.select(*REPORT_COLUMNS[:3], F.col("failures").cast("bigint").alias("failures"))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.keys import SENTINEL, canonical_json, hash_key, row_id
-from larder.functions.nested import cast_decimal, empty_if_null, prefer_array, prefer_complete, \
-    reshape_array
+from larder.functions.nested import empty_if_null, prefer_array, prefer_complete, reshape_array
 from larder.functions.text import LISTING_ALLERGEN_FLAGS, REGISTRY_ALLERGEN_FLAGS, \
     join_matching, normalize_vendor
 from larder.operators import relational as rel
@@ -24,15 +23,6 @@ LABEL_TYPE = ("struct<icon: struct<png: string, svg: string>, note: string, abou
               "year_established: bigint, name: string, organization: string, description: string, "
               "alternative_names: string, type: string, display_name: string>")
 
-# Listing fields renamed into the shared vocabulary.
-LISTING_VOCABULARY = {
-    "product_id": "id", "ean": "ean", "product_name": "name", "ingredients": "ingredients",
-    "vendor_name": "vendor", "image_url": "image", "created_at": "created_at",
-    "updated_at": "updated_at", "current_price": "current_price",
-    "current_unit_price": "current_unit_price", "brand": "brand", "store": "store",
-    "product_weight": "weight", "weight_unit": "weight_unit", "product_desc": "description",
-}
-
 # Registry fields renamed into the shared vocabulary.
 REGISTRY_VOCABULARY = {
     "ean": "gtin", "product_name": "produktnavn", "ingredients": "ingredienser",

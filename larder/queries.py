@@ -26,12 +26,6 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _intermediate(spark: SparkSession, root: str, label: str, **merge_options) -> dict:
-    out = new_work_dir(spark, label)
-    return pub.build_intermediate(_raw(spark, root, "raw_listings"),
-                                  _raw(spark, root, "raw_registry"), out, **merge_options)
-
-
 def _merged(spark: SparkSession, root: str, label: str) -> tuple[DataFrame, str]:
     out = new_work_dir(spark, label)
     listings = star.flatten_listings(_raw(spark, root, "raw_listings"))
