@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what several reports return.
+"""Expected-result SQL (DuckDB dialect) stating what several reports return.
 
 Each ``<name>.sql`` file computes the report ``name`` over the raw tables,
 registered as views under their own names.  A first-line comment
-``-- uses: a, b`` names other reports it reads; :func:`reference_sql` inlines
+``-- uses: a, b`` names other reports it reads; :func:`expected_sql` inlines
 them as common table expressions, so each result is one self-contained query.
 The test suite runs these against the same tables and compares.
 """
@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Reports that have reference SQL."""
+    """Reports that have expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
 
@@ -29,7 +29,7 @@ def _uses(text: str) -> list[str]:
     return []
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The self-contained SQL for ``name``, with the reports it uses inlined."""
     order: list[str] = []
 

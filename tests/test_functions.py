@@ -25,7 +25,7 @@ def test_parse_decimal_comma(spark):
         [1.5, 2.0, None, None, None, None, None, -0.25]
 
 
-def test_normalize_vendor_overmatches_like_the_original(spark):
+def test_normalize_vendor_needs_no_space_before_the_suffix(spark):
     names = ["Fjord as", "Fjord A/S", "Fjord AS.", "Fjord AS (Stabburet)", "Tapas", "Nord ASA",
              "Fjord Holding AS", "AS", "Bær AB \t", None]
     df = spark.createDataFrame([(n,) for n in names], "v string")
