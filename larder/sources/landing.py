@@ -257,17 +257,13 @@ def check_objects(lines: DataFrame, kinds: Sequence[str] = tuple(schemas.SCHEMAS
     ``lines`` are the non-empty lines (:func:`read_lines`) of the objects to
     load.  Each line is routed by its own path, so no line is shuffled to
     find its schema; only the per-object verdict is aggregated.  A single bad
-    line rejects the whole object.  Each schema kind is checked in its own
-    projection, so every line is parsed once and checked against its own
-    schema only.
+    line rejects the whole object.  Every line is parsed once and checked
+    against its own schema only.
     """
     routed = lines.withColumn("schema", route_kind()).filter(F.col("schema").isin(list(kinds)))
     parsed = routed.withColumn("_v", F.try_parse_json("value"))
-    checked = None
-    for kind in kinds:
-        part = parsed.filter(F.col("schema") == kind).select(
-            "path", "schema", "line_no", line_problem("_v", kind).alias("problem"))
-        checked = part if checked is None else checked.unionByName(part)
+    cases = " ".join(f"WHEN schema = '{kind}' THEN {line_problem_sql('`_v`', kind)}" for kind in kinds)
+    checked = parsed.select("path", "schema", "line_no", F.expr(f"CASE {cases} END").alias("problem"))
     agg = checked.groupBy("path", "schema").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(F.when(F.col("problem").isNotNull(), F.struct("line_no", "problem"))).alias("bad"))

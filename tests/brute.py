@@ -97,3 +97,84 @@ def route(path):
 
 def table_name(path):
     return re.sub(r"_[0-9]{8}$", "", re.sub(r"\.ndjson$", "", object_name(path)))
+
+
+def _fits(value, dtype, lenient=()):
+    """(unknown member?, bad type?) of a parsed JSON value against a Spark type."""
+    from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType, TimestampType
+    if value is None:
+        return False, False
+    if isinstance(dtype, StructType):
+        if not isinstance(value, dict):
+            return False, True
+        fields = {f.name: f.dataType for f in dtype.fields}
+        unknown = any(k not in fields for k in value)
+        bad = False
+        for k, v in value.items():
+            if k not in fields:
+                continue
+            if k in lenient:
+                bad |= isinstance(v, (dict, list))
+                continue
+            u, b = _fits(v, fields[k])
+            unknown |= u
+            bad |= b
+        return unknown, bad
+    if isinstance(dtype, ArrayType):
+        if not isinstance(value, list):
+            return False, True
+        res = [_fits(v, dtype.elementType) for v in value]
+        return any(u for u, _ in res), any(b for _, b in res)
+    if isinstance(value, bool):
+        return False, not isinstance(dtype, StringType)
+    if isinstance(dtype, LongType):
+        if isinstance(value, int):
+            return False, False
+        if isinstance(value, float):
+            return False, value != int(value)
+        return False, not (isinstance(value, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", value) is not None)
+    if isinstance(dtype, DoubleType):
+        if isinstance(value, (int, float)):
+            return False, False
+        return False, not (isinstance(value, str) and
+                           re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", value) is not None)
+    if isinstance(dtype, TimestampType):
+        if not isinstance(value, str):
+            return False, True
+        try:
+            dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+            return False, False
+        except ValueError:
+            return False, True
+    if isinstance(dtype, StringType):
+        return False, isinstance(value, (dict, list))
+    return False, False
+
+
+def load_status(folder, schema_of):
+    """Per routed object: (schema, status, rows, first bad line, reason)."""
+    objs = {}
+    for path, n, v in lines(folder):
+        kind = route(path)
+        if kind in (None, "unrouted") or v == "":
+            continue
+        objs.setdefault(path, (kind, []))[1].append((n, v))
+    out = {}
+    for path, (kind, rows) in objs.items():
+        bad = None
+        for n, v in sorted(rows):
+            try:
+                obj = json.loads(v)
+            except ValueError:
+                obj = None
+            if not isinstance(obj, dict):
+                reason = "not_json"
+            else:
+                unknown, wrong = _fits(obj, schema_of(kind), ("mengde",) if kind == "registry" else ())
+                reason = "unknown_field" if unknown else "bad_type" if wrong else None
+            if reason:
+                bad = (n, reason)
+                break
+        out[path] = (kind, "rejected" if bad else "loaded", 0 if bad else len(rows),
+                     bad[0] if bad else None, bad[1] if bad else None)
+    return out

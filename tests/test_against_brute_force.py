@@ -90,3 +90,14 @@ def test_batch_window(spark, data_root):
         first[s] = (cutoff, fetched.date() - dt.timedelta(days=2), cutoff.strftime("%Y%m%d"))
     got = {r.scan_id: (r.cutoff, r.reload_cutoff, r.stamp) for r in q.batch_window(spark, folder).collect()}
     assert got == first
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_strict_load_status(spark, data_root, sf):
+    from larder import schemas
+    folder = f"{data_root}/{sf}"
+    expected = brute.load_status(folder, schemas.schema)
+    got = {r.path: (r.schema, r.status, r.rows) for r in q.load_ndjson(spark, folder).collect()}
+    assert got == {p: v[:3] for p, v in expected.items()}
+    rejected = {r.path: (r.first_bad_line, r.reason) for r in q.rejected_files(spark, folder).collect()}
+    assert rejected == {p: v[3:] for p, v in expected.items() if v[1] == "rejected"}
