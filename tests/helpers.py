@@ -40,3 +40,23 @@ def duck(folder):
 
 def duck_rows(con, sql):
     return sorted((norm(tuple(r)) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def shuffle_records(df):
+    """Records written by each shuffle of an executed DataFrame, outermost first."""
+    out = []
+
+    def walk(node):
+        name = node.nodeName()
+        inner = node.plan() if "QueryStage" in name else node
+        if "Exchange" in inner.nodeName() and "Broadcast" not in inner.nodeName():
+            metrics = inner.metrics()
+            if metrics.contains("shuffleRecordsWritten"):
+                out.append(metrics.apply("shuffleRecordsWritten").value())
+        children = inner.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+
+    plan = df._jdf.queryExecution().executedPlan()
+    walk(plan.executedPlan() if plan.nodeName().startswith("AdaptiveSparkPlan") else plan)
+    return out
