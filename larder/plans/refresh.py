@@ -55,7 +55,8 @@ def _land_rows(rows: DataFrame, root: str, table: str, stamp: str) -> str:
     return path
 
 
-def _feed_records(pages: DataFrame, keep_text: bool = True) -> DataFrame:
+def _feed_records(pages: DataFrame) -> DataFrame:
+    """Every record of every included page as a VARIANT, with its created_at text."""
     parsed = feeds.parse_pages(pages)
     data = F.try_variant_get(F.col("envelope"), "$.data", "array<variant>")
     recs = feeds.included_pages(parsed).select("scan_id", "page",
@@ -92,12 +93,7 @@ def incremental_refresh(spark: SparkSession, product_pages: DataFrame, registry:
     for name, seed in (("raw_listings", raw_listings), ("raw_registry", raw_registry)):
         if seed is not None:
             landing.append_raw(seed, f"{raw_root}/{name}")
-    records = _feed_records(product_pages)
-    dated = records.withColumn("created_date", F.substring("created_at_text", 1, 10).try_cast("date"))
-    stale = F.col("created_date").isNull() | (F.col("created_date") < F.lit(cutoff))
-    stops = dated.filter(stale).groupBy("scan_id").agg(F.min(F.struct("page", "pos")).alias("stop"))
-    recent = dated.join(stops, "scan_id", "left").filter(
-        F.col("stop").isNull() | (F.struct("page", "pos") < F.col("stop")))
+    recent = feeds.incremental_scan(_feed_records(product_pages), cutoff=cutoff)
     if recent.isEmpty():
         empty = spark.createDataFrame([], "table_name string, column_name string, rule string, failures bigint")
         return {"report": empty}

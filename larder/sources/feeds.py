@@ -122,18 +122,23 @@ def scan_rejects(pages: DataFrame) -> DataFrame:
                     F.coalesce("lost", F.lit(0)).cast("bigint").alias("pages_lost")))
 
 
-def incremental_scan(records: DataFrame, pages: DataFrame, days: int = 5) -> DataFrame:
+def incremental_scan(records: DataFrame, pages: DataFrame | None = None, days: int = 5,
+                     cutoff=None) -> DataFrame:
     """Keep each scan's records until the first one created before the cutoff.
 
-    The cutoff is the UTC date of page 1's fetch time minus ``days``; a record's
-    date is its ``created_at`` text's own calendar date.  The first record (in
-    page, pos order) that is older or has no date stops the scan: it and
-    everything after it are dropped, even newer records.
+    The cutoff is the UTC date of page 1's fetch time minus ``days``, or the
+    fixed date ``cutoff`` when given (a run's own cut-off).  A record's date is
+    its ``created_at`` text's own calendar date.  The first record (in page,
+    pos order) that is older or has no date stops the scan: it and everything
+    after it are dropped, even newer records.
     """
-    cutoffs = pages.filter(F.col("page") == 1).groupBy("scan_id").agg(
-        F.date_sub(F.to_date(F.min("fetched_at")), days).alias("cutoff"))
-    dated = records.withColumn("created_date", iso_date("created_at_text")) \
-        .join(cutoffs, "scan_id", "left")
+    dated = records.withColumn("created_date", iso_date("created_at_text"))
+    if cutoff is None:
+        cutoffs = pages.filter(F.col("page") == 1).groupBy("scan_id").agg(
+            F.date_sub(F.to_date(F.min("fetched_at")), days).alias("cutoff"))
+        dated = dated.join(cutoffs, "scan_id", "left")
+    else:
+        dated = dated.withColumn("cutoff", F.lit(cutoff).cast("date"))
     stale = F.col("created_date").isNull() | F.col("cutoff").isNull() | \
         (F.col("created_date") < F.col("cutoff"))
     stops = dated.filter(stale).groupBy("scan_id").agg(
