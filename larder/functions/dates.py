@@ -26,12 +26,16 @@ def to_instant(c: Column | str) -> Column:
     return _col(c).try_cast("timestamp")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
+
+
 def batch_window(run_ts: Column | str, days: int = 5) -> tuple[Column, Column]:
     """Extraction cutoff and batch stamp of a run.
 
     The cutoff is the UTC calendar date of the run minus ``days``; the stamp
-    that names landed objects is the cutoff's date as ``yyyyMMdd``.  The session
-    time zone must be UTC.
+    that names landed objects is the cutoff's date as ``yyyyMMdd``.
     """
-    cutoff = F.date_sub(F.to_date(_col(run_ts)), days)
+    cutoff = F.date_sub(utc_date(run_ts), days)
     return cutoff, F.date_format(cutoff, "yyyyMMdd")

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.dates import iso_date, to_instant
+from larder.functions.dates import iso_date, to_instant, utc_date
 
 # Fields lifted from a product record: output name -> (JSON path, type).
 PRODUCT_FIELDS = {
@@ -135,7 +135,7 @@ def incremental_scan(records: DataFrame, pages: DataFrame | None = None, days: i
     dated = records.withColumn("created_date", iso_date("created_at_text"))
     if cutoff is None:
         cutoffs = pages.filter(F.col("page") == 1).groupBy("scan_id").agg(
-            F.date_sub(F.to_date(F.min("fetched_at")), days).alias("cutoff"))
+            F.date_sub(utc_date(F.min("fetched_at")), days).alias("cutoff"))
         dated = dated.join(cutoffs, "scan_id", "left")
     else:
         dated = dated.withColumn("cutoff", F.lit(cutoff).cast("date"))

@@ -304,7 +304,7 @@ def write_ndjson(df: DataFrame, path: str) -> None:
     Timestamps are written as ISO-8601 UTC with microseconds.
     """
     (df.write.mode("overwrite").option("ignoreNullFields", "false")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timeZone", "UTC")
      .json(path))
 
 

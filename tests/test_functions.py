@@ -86,3 +86,14 @@ def test_prefer_complete_never_mixes_sources(spark):
     pair = prefer_complete(["lw", "lu"], ["rw", "ru"], ["w", "u"])
     got = [tuple(r[0]) for r in df.select(pair).collect()]
     assert got == [(0.5, "kg"), (None, None), (1.0, "g")]
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    df = spark.createDataFrame([("2024-01-06T23:30:00Z",)], "s string").select(F.col("s").cast("timestamp").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        cutoff, stamp = batch_window("t", 5)
+        r = df.select(cutoff.alias("c"), stamp.alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.c == dt.date(2024, 1, 1) and r.s == "20240101"
