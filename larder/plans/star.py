@@ -263,3 +263,36 @@ def fact_product(merged: DataFrame, stores: DataFrame) -> DataFrame:
         "price_id", "category_id", "vendor_id", F.col("store.code").alias("store_code"))
     codes = stores.select("store_code").filter(F.col("store_code").isNotNull())
     return facts.join(codes, on="store_code", how="left").select(*FACT_COLUMNS)
+
+
+def latest_stores(raw_stores: DataFrame) -> DataFrame:
+    """One row per physical store id: its most recently loaded record.
+
+    Reloads of the same store add identical rows; the latest batch wins, and
+    within a batch the smallest (name, address) keeps the pick deterministic.
+    A position of exactly (0, 0) means "unknown" and becomes NULL.
+    """
+    order = [F.col("batch_date").desc_nulls_last(), F.col("name").asc_nulls_last(),
+             F.col("address").asc_nulls_last()]
+    latest = rel.latest_per_key(raw_stores.filter(F.col("id").isNotNull()), ["id"], order)
+    unknown = (F.col("position.lat") == 0) & (F.col("position.lng") == 0)
+    return latest.select(
+        F.col("id").alias("store_id"), F.col("group").alias("chain"), "name", "address", "phone",
+        "email", "website", F.when(~unknown, F.col("position.lat")).alias("lat"),
+        F.when(~unknown, F.col("position.lng")).alias("lng"), "batch_date")
+
+
+def registry_coverage(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per store code: listed barcodes and how many have a registry record.
+
+    ``listings`` and ``registry`` are the flattened tables; a barcode counts as
+    covered when the merge would find a registry record for it (exact string
+    match), so this measures how much the merge can enrich.
+    """
+    covered = listings.join(registry.select("ean").filter(F.col("ean").isNotNull()), "ean", "left_semi")
+    flagged = listings.select(F.col("store.code").alias("store_code"), "ean").join(
+        covered.select("ean", F.lit(True).alias("_covered")), "ean", "left")
+    return flagged.groupBy("store_code").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("_covered").isNotNull()).alias("with_registry")).withColumn(
+        "coverage", F.round(F.col("with_registry") / F.col("products"), 6))

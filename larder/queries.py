@@ -652,3 +652,17 @@ def initial_load(spark: SparkSession, root: str) -> DataFrame:
               _raw(spark, root, "chains"), _raw(spark, root, "raw_registry"),
               new_work_dir(spark, "initial_load"), run_ts)
     return out["report"]
+
+
+# -- reports added on top of the pipeline ------------------------------------------------
+
+def latest_stores(spark: SparkSession, root: str) -> DataFrame:
+    """One row per physical store from the raw store loads, latest load winning."""
+    return star.latest_stores(_raw(spark, root, "raw_stores"))
+
+
+def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per store code: listed barcodes and the share the registry can enrich."""
+    listings = star.flatten_listings(_raw(spark, root, "raw_listings"))
+    registry = star.flatten_registry(_raw(spark, root, "raw_registry"))
+    return star.registry_coverage(listings, registry)
