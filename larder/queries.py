@@ -11,15 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
+from larder import schemas
+from larder.functions import dates as date_fns
 from larder.functions import keys as key_fns
+from larder.functions import nested as nested_fns
 from larder.functions import text as text_fns
 from larder.operators import quality
 from larder.operators import relational as rel
+from larder.plans import jobs, refresh, star, upsert
 from larder.plans import publish as pub
-from larder.plans import star
 from larder.session import new_work_dir
+from larder.sources import feeds, landing
 from larder.sources.tables import materialize as materialize_table
 from larder.sources.tables import read_table
+from larder.streaming import latest
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -217,19 +224,17 @@ def prefer_source(spark: SparkSession, root: str) -> DataFrame:
 
 def prefer_array(spark: SparkSession, root: str) -> DataFrame:
     """The listing's nutrition array unless it is missing, else the registry's."""
-    from larder.functions.nested import prefer_array as choose
     return _listing_registry(spark, root).select(
         F.col("l.ean").alias("ean"),
-        choose("l.nutrition", "r.nutrition").alias("nutrition"),
+        nested_fns.prefer_array("l.nutrition", "r.nutrition").alias("nutrition"),
         F.when(F.col("l.nutrition").isNotNull(), F.lit("listing"))
         .otherwise(F.lit("registry")).alias("source"))
 
 
 def prefer_complete(spark: SparkSession, root: str) -> DataFrame:
     """Weight and unit as a pair from whichever source has both, listing first."""
-    from larder.functions.nested import prefer_complete as choose
-    pair = choose(["l.product_weight", "l.weight_unit"], ["r.product_weight", "r.weight_unit"],
-                  ["product_weight", "weight_unit"])
+    pair = nested_fns.prefer_complete(["l.product_weight", "l.weight_unit"],
+                                      ["r.product_weight", "r.weight_unit"], ["product_weight", "weight_unit"])
     return _listing_registry(spark, root).select(
         F.col("l.ean").alias("ean"), pair.product_weight.alias("product_weight"),
         pair.weight_unit.alias("weight_unit"))
@@ -333,11 +338,10 @@ def reshape_nutrition(spark: SparkSession, root: str) -> DataFrame:
 
 def cast_columns(spark: SparkSession, root: str) -> DataFrame:
     """Each listing nutrition amount as a fixed-point decimal, with the weight as double."""
-    from larder.functions.nested import cast_decimal
     raw = _raw(spark, root, "raw_listings").select("id", "weight",
                                                    F.posexplode("nutrition").alias("pos", "n"))
     return raw.select("id", F.col("pos").cast("int").alias("pos"),
-                      cast_decimal(F.col("n.amount")).alias("amount"),
+                      nested_fns.cast_decimal(F.col("n.amount")).alias("amount"),
                       F.col("weight").cast("double").alias("weight"))
 
 
@@ -386,7 +390,6 @@ def _pages(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame
 
 def paged_scan(spark: SparkSession, root: str) -> DataFrame:
     """Product records of every stored scan, following the page chain."""
-    from larder.sources import feeds
     return feeds.paged_scan(_pages(spark, root, "products")).select(
         "scan_id", "page", "pos", "id", "ean", "name", "vendor", "current_price", "store_code",
         "created_at", "updated_at")
@@ -394,7 +397,6 @@ def paged_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_scan(spark: SparkSession, root: str) -> DataFrame:
     """Only the recent records of each newest-first product scan (5-day look-back)."""
-    from larder.sources import feeds
     pages = _pages(spark, root, "products")
     records = feeds.paged_scan(pages, with_text=True)
     return feeds.incremental_scan(records, pages, days=5).select(
@@ -403,30 +405,26 @@ def incremental_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def grouped_scan(spark: SparkSession, root: str) -> DataFrame:
     """Store records of each retail chain's scans, concatenated without dedup."""
-    from larder.sources import feeds
     return feeds.grouped_scan(_pages(spark, root, "stores"), _raw(spark, root, "chains"))
 
 
 def feed_scan_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Scans cut short by a failed page, and the stored pages lost after it."""
-    from larder.sources import feeds
     return feeds.scan_rejects(_pages(spark, root))
 
 
 def iso_date(spark: SparkSession, root: str) -> DataFrame:
     """Every product record's created_at text and its calendar date in its own offset."""
-    from larder.sources import feeds
     return feeds.created_dates(_pages(spark, root, "products")).select(
         "scan_id", "page", "pos", "created_at_text", "created_date")
 
 
 def batch_window(spark: SparkSession, root: str) -> DataFrame:
     """Per scan: the extraction cutoff, the reload cutoff and the batch stamp."""
-    from larder.functions.dates import batch_window as window
     runs = _pages(spark, root).groupBy("scan_id").agg(
         F.min(F.struct("page", "fetched_at")).fetched_at.alias("run_ts"))
-    cutoff, stamp = window("run_ts", 5)
-    reload_cutoff, _ = window("run_ts", 2)
+    cutoff, stamp = date_fns.batch_window("run_ts", 5)
+    reload_cutoff, _ = date_fns.batch_window("run_ts", 2)
     return runs.select("scan_id", cutoff.alias("cutoff"), reload_cutoff.alias("reload_cutoff"),
                        stamp.alias("stamp"))
 
@@ -446,21 +444,18 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 def discover_batch(spark: SparkSession, root: str) -> DataFrame:
     """Landed objects of the batch date under the landing prefix."""
-    from larder.sources import landing
     return landing.discover_batch(landing.objects(_lines(spark, root)), LANDING_PREFIX,
                                   BATCH_DATE.replace("-", "")).select("path")
 
 
 def route_files(spark: SparkSession, root: str) -> DataFrame:
     """Each landed .ndjson object's table, schema and key column, NULL when unrouted."""
-    from larder.sources import landing
     return landing.route_files(landing.objects(_lines(spark, root))).select(
         "path", "table_name", "schema", "key_column")
 
 
 def unrouted_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed .ndjson objects whose names match no table, with their line counts."""
-    from larder.sources import landing
     routes = landing.route_files(landing.objects(_lines(spark, root)))
     return routes.filter(F.col("schema").isNull()).select("path", "table_name",
                                                           F.col("lines").cast("bigint"))
@@ -468,20 +463,17 @@ def unrouted_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty lines of landed .ndjson objects."""
-    from larder.sources import landing
     return landing.read_lines(_lines(spark, root))
 
 
 def scan_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every CSV upload under the upload prefix."""
-    from larder.sources import landing
     recs = landing.scan_csv(_lines(spark, root), UPLOAD_PREFIX)
     return recs.select("path", "line_no", F.col("fields")["vendor"].alias("vendor"),
                        F.col("fields")["gln"].alias("gln"))
 
 
 def _load_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    from larder.sources import landing
     good = landing.read_lines(_lines(spark, root))
     return landing.check_objects(good), good
 
@@ -517,7 +509,6 @@ def parse_decimal_comma(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
     """Registry lookup keys taken from the landed listing batch of the batch date."""
-    from larder.sources import landing
     lines = landing.read_lines(_lines(spark, root))
     good = lines.filter(F.col("path").startswith(LANDING_PREFIX)
                         & landing.selected_for(BATCH_DATE.replace("-", "")))
@@ -528,14 +519,12 @@ def landed_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_batch(spark: SparkSession, root: str) -> DataFrame:
     """Load the batch date's landed objects into fresh raw tables; rows per table."""
-    from larder.plans import jobs
     out = new_work_dir(spark, "reload_batch")
     return jobs.reload_batch(_lines(spark, root), BATCH_DATE, out)["report"]
 
 
 def bulk_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the single-object listing landing of 2024-01-03 whole, or fail it whole."""
-    from larder.plans import jobs
     lines = _lines(spark, root)
     path = f"{LANDING_PREFIX}kassal_product_data_20240103.ndjson"
     out = new_work_dir(spark, "bulk_load")
@@ -545,8 +534,6 @@ def bulk_load(spark: SparkSession, root: str) -> DataFrame:
 
 def write_ndjson(spark: SparkSession, root: str) -> DataFrame:
     """The batch date's raw listings written as NDJSON and read back with the fixed schema."""
-    from larder import schemas
-    from larder.sources import landing
     batch = _raw(spark, root, "raw_listings").filter(F.col("batch_date") == F.lit(BATCH_DATE).cast("date"))
     path = f"{new_work_dir(spark, 'write_ndjson')}/kassal_product_data.ndjson"
     landing.write_ndjson(batch.drop("batch_date"), path)
@@ -556,8 +543,6 @@ def write_ndjson(spark: SparkSession, root: str) -> DataFrame:
 
 def land_batch(spark: SparkSession, root: str) -> DataFrame:
     """Land the raw listings of the run's cutoff date under their dated name."""
-    import datetime as dt
-    from larder.plans import jobs
     run_ts = dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc)
     cutoff = jobs.cutoff_of(run_ts, 5)
     batch = _raw(spark, root, "raw_listings").filter(F.col("batch_date") == F.lit(cutoff)).drop("batch_date")
@@ -568,7 +553,6 @@ def land_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def _raw_copy(spark: SparkSession, root: str, label: str) -> tuple[str, DataFrame]:
     """The raw listing table stored partitioned by batch date in a fresh folder."""
-    from larder.sources import landing
     table = f"{new_work_dir(spark, label)}/raw_listings"
     source = _raw(spark, root, "raw_listings")
     landing.append_raw(source, table)
@@ -577,7 +561,6 @@ def _raw_copy(spark: SparkSession, root: str, label: str) -> tuple[str, DataFram
 
 def append_raw(spark: SparkSession, root: str) -> DataFrame:
     """Append the batch date's rows to the raw listing table again; rows per date."""
-    from larder.sources import landing
     table, _ = _raw_copy(spark, root, "append_raw")
     batch = spark.read.parquet(table).filter(F.col("batch_date") == F.lit(BATCH_DATE).cast("date"))
     landing.append_raw(batch, table)
@@ -586,7 +569,6 @@ def append_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_raw_batch(spark: SparkSession, root: str) -> DataFrame:
     """Reload the batch date by replacing its partition, twice; rows per date."""
-    from larder.sources import landing
     table, source = _raw_copy(spark, root, "replace_raw_batch")
     batch = source.filter(F.col("batch_date") == F.lit(BATCH_DATE).cast("date")).distinct()
     for _ in range(2):
@@ -607,17 +589,15 @@ def materialize(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Registry records for every distinct listing barcode read as an integer."""
-    from larder.plans.refresh import keyed_lookup as lookup
     keys = rel.distinct_keys(_raw(spark, root, "raw_listings"), "ean")
-    return lookup(keys, _raw(spark, root, "raw_registry")).select(
+    return refresh.keyed_lookup(keys, _raw(spark, root, "raw_registry")).select(
         "gtin_key", "gtin", "produktnavn", "firmaNavn", "gln", "epdNr", "sistEndret", "mengde",
         "mengdeType")
 
 
 def upsert_latest_listings(spark: SparkSession, root: str) -> DataFrame:
     """The latest listing per barcode after upserting every raw batch in date order."""
-    from larder.plans.upsert import upsert_batches
-    table = upsert_batches(spark, _raw(spark, root, "raw_listings"),
+    table = upsert.upsert_batches(spark, _raw(spark, root, "raw_listings"),
                            new_work_dir(spark, "upsert_latest_listings"))
     return table.select("product_id", "ean", "product_name", "updated_at", "allergens",
                         "nutrition", "store")
@@ -625,32 +605,30 @@ def upsert_latest_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_listings(spark: SparkSession, root: str) -> DataFrame:
     """The latest listing per barcode kept as streaming state over the raw listing rows."""
-    from larder.streaming.latest import read_latest, run_latest_stream
     raw = _raw(spark, root, "raw_listings")
     work = new_work_dir(spark, "stream_latest_listings")
-    run_latest_stream(spark, root, raw.schema, f"{work}/checkpoint", f"{work}/latest",
+    latest.run_latest_stream(spark, root, raw.schema, f"{work}/checkpoint", f"{work}/latest",
                       glob="raw_listings.parquet")
-    return read_latest(spark, f"{work}/latest")
+    return latest.read_latest(spark, f"{work}/latest")
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The weekly run at the time of the newest product scan; returns the check report."""
-    from larder.plans.refresh import incremental_refresh as run
     pages = _pages(spark, root, "products")
     run_ts = pages.agg(F.max("fetched_at")).first()[0]
-    out = run(spark, pages, _raw(spark, root, "raw_registry"), _raw(spark, root, "raw_listings"),
-              _raw(spark, root, "raw_registry"), new_work_dir(spark, "incremental_refresh"), run_ts)
+    registry = _raw(spark, root, "raw_registry")
+    out = refresh.incremental_refresh(spark, pages, registry, _raw(spark, root, "raw_listings"), registry,
+                                      new_work_dir(spark, "incremental_refresh"), run_ts)
     return out["report"]
 
 
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
     """The first full load from the feeds; returns the check report."""
-    from larder.plans.refresh import initial_load as run
     pages = _pages(spark, root)
     run_ts = pages.agg(F.min("fetched_at")).first()[0]
-    out = run(spark, pages.filter(F.col("feed") == "products"), pages.filter(F.col("feed") == "stores"),
-              _raw(spark, root, "chains"), _raw(spark, root, "raw_registry"),
-              new_work_dir(spark, "initial_load"), run_ts)
+    out = refresh.initial_load(spark, pages.filter(F.col("feed") == "products"),
+                               pages.filter(F.col("feed") == "stores"), _raw(spark, root, "chains"),
+                               _raw(spark, root, "raw_registry"), new_work_dir(spark, "initial_load"), run_ts)
     return out["report"]
 
 
