@@ -83,6 +83,25 @@ def bulk_load(lines: DataFrame, path: str, kind: str, table_path: str,
     return "loaded", int(counts["n"])
 
 
+def bulk_load_file(spark, path: str, kind: str, table_path: str,
+                   batch_date: str | None = None) -> tuple[str, int]:
+    """Load one large landed object straight from its path, whole or not at all.
+
+    The file is read in parallel splits; every non-blank line is checked
+    against the schema of ``kind`` first, and rows are appended only if all
+    fit.  The number of rows written is observed during the write itself.
+    """
+    lines = spark.read.text(path).filter(F.col("value") != "")
+    parsed = lines.withColumn("_v", F.try_parse_json("value"))
+    bad = parsed.filter(landing.line_problem("_v", kind).isNotNull()).limit(1).count()
+    if bad:
+        return "failed", 0
+    obs = Observation("bulk_load")
+    rows = parsed.select(*landing.typed_record(F.col("_v"), kind))
+    landing.append_raw(rows.observe(obs, F.count(F.lit(1)).alias("rows")), table_path, batch_date)
+    return "loaded", int(obs.get["rows"])
+
+
 def land_batch(batch: DataFrame, root: str, table: str, run_ts: dt.datetime, days: int = 5,
                skip_empty: bool = True) -> tuple[str, str, int]:
     """Publish a batch as ``<root>/<table>_<yyyyMMdd>.ndjson``.

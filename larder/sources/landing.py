@@ -322,3 +322,13 @@ def scan_csv(lines: DataFrame, prefix: str) -> DataFrame:
                      lambda e: e["k"].isNotNull())
     return body.join(headers, "path").select("path", "line_no",
                                              F.map_from_entries(pairs).alias("fields"))
+
+
+def read_csv_uploads(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every ``*.csv`` object below ``prefix``, at any depth, as rows.
+
+    Each file's first line is its header; the source path is kept as ``path``.
+    """
+    return (spark.read.option("header", "true").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.csv").csv(prefix)
+            .withColumn("path", F.col("_metadata.file_path")))

@@ -95,3 +95,25 @@ def test_write_ndjson_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     text = spark.read.text(path).first().value
     assert '"ingredients":null' in text and ".000000Z" in text or "+00:00" in text
+
+
+def test_bulk_load_file_is_all_or_nothing(spark, tmp_path):
+    good = tmp_path / "kassal_product_data_20240103.ndjson"
+    good.write_text("\n".join([GOOD, "", GOOD, GOOD]) + "\n", encoding="utf-8")
+    bad = tmp_path / "kassal_product_data_20240104.ndjson"
+    bad.write_text("\n".join([GOOD, '{"id": "x"}']) + "\n", encoding="utf-8")
+    table = str(tmp_path / "raw_listings")
+    assert jobs.bulk_load_file(spark, str(good), "listings", table, "2024-01-03") == ("loaded", 3)
+    assert jobs.bulk_load_file(spark, str(bad), "listings", table, "2024-01-04") == ("failed", 0)
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_csv_uploads_at_any_depth(spark, tmp_path):
+    # Vendor names and location numbers made up for the test.
+    deep = tmp_path / "uploads" / "2024" / "03"
+    deep.mkdir(parents=True)
+    (deep / "vendors.csv").write_text("vendor,gln\nFjord Mat,7080000000001\nBær AS,7080000000002\n", encoding="utf-8")
+    (tmp_path / "uploads" / "notes.txt").write_text("not a csv\n", encoding="utf-8")
+    rows = landing.read_csv_uploads(spark, str(tmp_path / "uploads")).collect()
+    assert sorted((r.vendor, r.gln) for r in rows) == [("Bær AS", "7080000000002"), ("Fjord Mat", "7080000000001")]
+    assert all(r.path.endswith("vendors.csv") for r in rows)
