@@ -117,3 +117,20 @@ def test_csv_uploads_at_any_depth(spark, tmp_path):
     rows = landing.read_csv_uploads(spark, str(tmp_path / "uploads")).collect()
     assert sorted((r.vendor, r.gln) for r in rows) == [("Bær AS", "7080000000002"), ("Fjord Mat", "7080000000001")]
     assert all(r.path.endswith("vendors.csv") for r in rows)
+
+
+def test_landing_round_trip_is_exact(spark, data_root, tmp_path):
+    from tests.helpers import rows
+    raw = spark.read.parquet(f"{data_root}/sf0.01/raw_listings.parquet").drop("batch_date")
+    root = tmp_path / "landing"
+    landing.write_ndjson(raw, str(root / "kassal_product_data_20240207.ndjson"))
+    lines = landing.read_landed(spark, str(root))
+    good = landing.read_lines(lines)
+    status = landing.check_objects(good)
+    assert {r.status for r in status.collect()} == {"loaded"}
+    back = landing.accepted_records(good, status, "listings", keep=())
+    # A NULL array is written as null and loads back as an empty array.
+    arrays = [f.name for f in raw.schema.fields if f.dataType.typeName() == "array"]
+    expected = raw.select(*[F.coalesce(F.col(c), F.array().cast(raw.schema[c].dataType)).alias(c)
+                            if c in arrays else F.col(c) for c in raw.columns])
+    assert rows(back.select(*raw.columns)) == rows(expected)
