@@ -97,3 +97,31 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r.c == dt.date(2024, 1, 1) and r.s == "20240101"
+
+
+def _python_clean(name, whole_word):
+    import re
+    ws = "[ \\t\\n\\f\\r]"
+    alts = "|".join(re.escape(s) for s in ["A/S", "AS", "AS.", "AB", "SA", "SA.", "AS (STABBURET)",
+                                           "STORHUSHOLDNING.", "HOLDING"])
+    lead = f"(?:^|{ws}+)" if whole_word else f"{ws}*"
+    return re.sub(f"{lead}(?:{alts}){ws}*\\Z", "", name.upper(), count=1)
+
+
+def test_normalize_vendor_matches_a_python_model(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    parts = st.sampled_from(["Fjord", "Nord", "Tapas", "AS", "A/S", "AS.", "AB", "SA", "SA.", "ASA",
+                             "(Stabburet)", "Holding", "Storhusholdning.", " ", "\t", "\n", "ø", "Bær"])
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.lists(parts, max_size=5).map("".join), min_size=1, max_size=30))
+    def check(names):
+        df = spark.createDataFrame([(n,) for n in names], "v string")
+        got = df.select(normalize_vendor("v").alias("a"), normalize_vendor("v", whole_word=True).alias("b")).collect()
+        for name, r in zip(names, got):
+            assert r.a == _python_clean(name, False), name
+            assert r.b == _python_clean(name, True), name
+
+    check()
