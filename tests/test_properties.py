@@ -66,3 +66,12 @@ def test_streamed_latest_equals_a_full_rebuild(spark, data_root):
     full = q.flatten_listings(spark, folder).select("ean", "product_id", "updated_at", "product_name",
                                                     "vendor_name", "current_price", "allergens")
     assert rows(streamed) == rows(full)
+
+
+def test_upsert_and_stream_keep_every_barcode_on_odd_rows(spark, data_root):
+    folder = f"{data_root}/odd"
+    full = {r.ean: r.updated_at for r in q.flatten_listings(spark, folder).collect()}
+    for report in (q.upsert_latest_listings, q.stream_latest_listings):
+        got = {r.ean: r.updated_at for r in report(spark, folder).collect()}
+        # Rows tied on every ordering key may differ; the winning time may not.
+        assert got == full, report.__name__
