@@ -68,7 +68,9 @@ def _feed_records(pages: DataFrame) -> DataFrame:
 def _load_and_rebuild(spark: SparkSession, landing_root: str, batch_date: str, raw_root: str,
                       out_root: str) -> tuple[dict, DataFrame, DataFrame]:
     lines = landing.read_landed(spark, landing_root)
-    loaded = jobs.reload_batch(lines, batch_date, raw_root)
+    # The run owns its batch date: replacing that partition makes a retried
+    # run leave the raw tables as one successful run would.
+    loaded = jobs.reload_batch(lines, batch_date, raw_root, replace=True)
     raw_listings = spark.read.parquet(f"{raw_root}/raw_listings")
     raw_registry = spark.read.parquet(f"{raw_root}/raw_registry")
     tables, report = publish.rebuild_star(raw_listings, raw_registry, out_root)
@@ -82,9 +84,10 @@ def incremental_refresh(spark: SparkSession, product_pages: DataFrame, registry:
 
     Extracts the listings created since the cutoff (run date minus ``days``)
     from the newest-first product scans, looks their barcodes up, lands both
-    batches as ``<table>_<cutoff>.ndjson``, appends them to the raw tables
-    (seeded from ``raw_listings`` / ``raw_registry`` when given), rebuilds the
-    star and checks it.  Returns the quality report, the load report and the
+    batches as ``<table>_<cutoff>.ndjson``, loads them into the raw tables
+    under the cutoff date (replacing that date, so a retry does not add rows
+    twice; the tables are seeded from ``raw_listings`` / ``raw_registry`` when
+    given), rebuilds the star and checks it.  Returns the quality report, the load report and the
     published tables.
     """
     cutoff = jobs.cutoff_of(run_ts, days)

@@ -22,3 +22,15 @@ def test_incremental_refresh_loads_the_recent_records(spark, data_root, tmp_path
     assert sorted(r.id for r in raw.collect()) == sorted(r.id for r in recent.collect())
     assert {r.batch_date for r in raw.select("batch_date").distinct().collect()} == {dt.date(2024, 3, 19)}
     assert out["report"].count() == 23
+
+
+def test_a_retried_refresh_adds_nothing(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet").filter(F.col("feed") == "products")
+    registry = spark.read.parquet(f"{folder}/raw_registry.parquet")
+    run_ts = dt.datetime(2024, 3, 24, 12, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        refresh.incremental_refresh(spark, pages, registry, None, None, str(tmp_path), run_ts, days=5)
+    raw = spark.read.parquet(str(tmp_path / "raw" / "raw_listings"))
+    recent = feeds.incremental_scan(feeds.paged_scan(pages, with_text=True), cutoff=dt.date(2024, 3, 19))
+    assert raw.count() == recent.count()
