@@ -41,8 +41,10 @@ def reload_batch(lines: DataFrame, batch_date: str, raw_root: str, prefix: str =
     routes = landing.route_files(selected)
     routed = routes.filter(F.col("schema").isNotNull())
     # Selection is a predicate on each line's own path: no line is shuffled.
+    # The batch's lines feed the check and three appends, so they are
+    # checkpointed once instead of being read and numbered four times.
     good = landing.read_lines(lines).filter(F.col("path").startswith(prefix)
-                                            & landing.selected_for(stamp, "_"))
+                                            & landing.selected_for(stamp, "_")).checkpoint()
     # One row per object: checkpointed so the appends and the report reuse it.
     status = landing.check_objects(good).checkpoint()
     for kind in schemas.SCHEMAS_ORDER:
