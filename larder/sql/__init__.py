@@ -13,9 +13,9 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Reports that have expected-result SQL."""
+    """Reports that have expected-result SQL (files starting with ``_`` are shared helpers)."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def _text(name: str) -> str:
