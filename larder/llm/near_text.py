@@ -46,8 +46,8 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of a text buffer, and the number of words of each text.
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word of a text buffer a hash and where it ends; per text its number of words.
 
     Words are runs of bytes other than ASCII white space; A-Z count as a-z.
     """
@@ -66,12 +66,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     np.cumsum(_BYTES[data] * np.cumprod(powers)[:size], out=sums[1:])
     powers[1:] = _ODD_INVERSE
     hashes = mixed((sums[ends] - sums[starts]) * np.cumprod(powers)[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return hashes, ends, np.diff(np.searchsorted(starts, offsets))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
-    hashes, counts = word_hashes(data, offsets)
+    hashes, _, counts = word_hashes(data, offsets)
     joined = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
         joined = joined * _ODD + hashes[k:len(hashes) - words + 1 + k] if len(joined) else joined

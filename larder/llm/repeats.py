@@ -252,6 +252,20 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Co
     return joined, F.coalesce(cut["kept"], F.coalesce("text", F.lit("")).cast("binary")), F.coalesce(cut["n_spans"], F.lit(0))
 
 
+def texts_without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; texts with nothing left go.
+
+    Characters of which a cut left only a part go too, and ``n_chars`` follows the new text
+    if there is such a column.
+    """
+    joined, kept, n_spans = without_repeats(spark, docs)
+    whole = F.arrow_udf(lambda x: pa.array([y.decode("utf-8", "ignore") for y in x.to_pylist()], pa.string()), "string")
+    rows = joined.withColumn("repeated_spans_found", n_spans).withColumn(
+        "text", F.when(F.col("repeated_spans_found") > 0, whole(kept)).otherwise(F.col("text")))
+    rows = rows.where((F.col("repeated_spans_found") == 0) | (F.trim("text") != "")).drop("repeated_spans_found")
+    return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
+
+
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document how many bytes repeat earlier ones, in how many runs, and a digest of the others."""
     docs, kept, n_spans = without_repeats(spark, table(spark, sf_dir, "documents").select("doc_id", "text"))
