@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.session import new_work_dir
 
@@ -21,6 +22,14 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast for a stored table of ids if it has at most ``rows`` rows.
+
+    A larger one is joined by shuffling, as Spark plans it.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.frames import stored, table, text_slices
+from larder.llm.frames import broadcast_if_small, stored, table, text_slices
 
 BANDS = 20
 BAND_REGISTERS = 3
@@ -25,7 +25,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Scale of the registers: base, rate of the exponential hashes, and largest value.
 BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: A pair is dropped if its likelihood at the wanted similarity is below its best by this factor (as a logarithm).
-UNLIKELY = 16.0
+UNLIKELY = 12.0
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, print_a long, print_b long, registers binary"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -184,7 +184,8 @@ class NearTexts:
 
     def sets(self, ids: DataFrame) -> DataFrame:
         """The full shingle sets of the texts named in ``doc_id``."""
-        return stored(self.spark, _set_rows(self.docs.join(ids.distinct(), "doc_id", "left_semi"), self.words), "shingles")
+        wanted = broadcast_if_small(stored(self.spark, ids.distinct(), "wanted"))
+        return stored(self.spark, _set_rows(self.docs.join(wanted, "doc_id", "left_semi"), self.words), "shingles")
 
     def overlaps(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """``both``, the number of shared shingles, and the set sizes of each pair, stored."""
@@ -218,7 +219,11 @@ def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _common_shingles(sets: DataFrame) -> DataFrame:
-    """Per text how many of its shingles occur in other texts of ``sets`` too (none: no row)."""
+    """Per text how many of its shingles occur in other texts of ``sets`` too (none: no row).
+
+    ``popularity`` sums in how many texts each of them occurs; it is highest for the text that
+    a family of copies comes from.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,8 +234,8 @@ def _common_shingles(sets: DataFrame) -> DataFrame:
                                        "shingle": np.concatenate(values)})
 
     rows = sets.mapInArrow(run, "doc_id long, shingle long")
-    often = rows.groupBy("shingle").count().where("count > 1").select("shingle")
-    return rows.join(often, "shingle").groupBy("doc_id").agg(F.count("*").alias("common"))
+    often = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return rows.join(often, "shingle").groupBy("doc_id").agg(F.count("*").alias("common"), F.sum("n").alias("popularity"))
 
 
 def near_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -267,7 +272,7 @@ def near_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
         100 * F.col("common") >= percent * F.col("n_shingles"))
     apart = apart.join(common, "doc_id")
     typical = apart.groupBy("bucket").agg(F.max(F.struct(
-        (F.col("common") / F.col("n_shingles")).alias("part"), "doc_id")).alias("top"))
+        (F.col("popularity") / F.col("n_shingles")).alias("part"), "doc_id")).alias("top"))
     apart = stored(spark, apart.join(typical.select("bucket", F.col("top.doc_id").alias("typical")), "bucket"), "apart")
     core = check.overlaps(apart.select(F.col("typical").alias("a"), F.col("doc_id").alias("b")).distinct(), sets)
     links = links.union(check.linked(core))
