@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from larder.plans import jobs
     from larder.sources import landing
-    out = jobs.reload_batch(landing.read_landed(spark, args.landing), args.date, args.raw,
+    out = jobs.reload_batch(landing.read_landed_batch(spark, args.landing, jobs.stamp_of(args.date)), args.date, args.raw,
                             replace=args.replace)
     out["report"].show(truncate=False)
     out["rejected"].show(truncate=False)

@@ -63,7 +63,7 @@ def parse_decimal_comma(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     dotted = F.translate(col, ",", ".")
-    plain = dotted.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    plain = dotted.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
     return F.when(plain, dotted.try_cast("double"))
 
 
@@ -75,4 +75,4 @@ def integer_key(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     trimmed = F.regexp_replace(col, r"^\s+|\s+\z", "")
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))

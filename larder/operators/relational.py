@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import checkpoint_root
 from larder.functions.text import integer_key
 
 
@@ -66,10 +67,12 @@ def enrich_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def keep_repeated(df: DataFrame, key: str, min_count: int = 2) -> DataFrame:
     """Rows whose key occurs at least ``min_count`` times.
 
-    The key counts are pre-aggregated map-side, and the semi-join lets adaptive
-    execution split a hot key across tasks instead of sending it to one.
+    The repeated keys are stored before the join: adaptive execution splits a hot
+    key across tasks only if neither side of the join is an aggregate.
     """
-    return df.join(repeated_keys(df, key, min_count).select(key), on=key, how="left_semi")
+    checkpoint_root(df.sparkSession)
+    keys = repeated_keys(df, key, min_count).select(key).checkpoint()
+    return df.join(keys, on=key, how="left_semi")
 
 
 # -- aggregations ----------------------------------------------------------------

@@ -24,14 +24,15 @@ def cutoff_of(run_ts: dt.datetime, days: int) -> dt.date:
 
 
 def reload_batch(lines: DataFrame, batch_date: str, raw_root: str, prefix: str = "",
-                 replace: bool = False) -> dict[str, DataFrame]:
+                 replace: bool = False, load: str | None = None) -> dict[str, DataFrame]:
     """Load one date's landed objects into the raw tables.
 
     Objects named ``*_<yyyyMMdd>.ndjson`` (or part files in such a directory)
     are routed by name; unrouted ones are reported, not loaded.  Each routed
     object loads whole or not at all.  Accepted rows are appended to
     ``<raw_root>/raw_listings`` etc. under the batch date (``replace=True``
-    overwrites that date's partition instead).
+    overwrites that date's partition instead).  With ``load``, the rows go to a
+    part of each table of that name, and ``replace`` touches nothing outside it.
 
     Returns ``report`` (per routed table: files loaded and rejected, rows
     loaded), ``status`` (per object), ``rejected`` and ``unrouted``.
@@ -49,7 +50,8 @@ def reload_batch(lines: DataFrame, batch_date: str, raw_root: str, prefix: str =
     status = landing.check_objects(good).checkpoint()
     for kind in schemas.SCHEMAS_ORDER:
         rows = landing.accepted_records(good, status, kind, keep=())
-        landing.append_raw(rows, f"{raw_root.rstrip('/')}/{schemas.RAW_TABLES[kind]}", batch_date,
+        table = f"{raw_root.rstrip('/')}/{schemas.RAW_TABLES[kind]}"
+        landing.append_raw(rows, f"{table}/load={load}" if load else table, batch_date,
                            replace=replace)
     per_object = routed.select("path", "table_name").join(status, "path", "left")
     report = per_object.groupBy("table_name").agg(

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from larder import schemas
 from larder.operators import relational as rel
 from larder.plans import jobs, publish
 from larder.sources import feeds, landing
@@ -65,16 +68,41 @@ def _feed_records(pages: DataFrame) -> DataFrame:
                            F.try_variant_get("rec", "$.created_at", "string"))
 
 
-def _load_and_rebuild(spark: SparkSession, landing_root: str, batch_date: str, raw_root: str,
-                      out_root: str) -> tuple[dict, DataFrame, DataFrame]:
-    lines = landing.read_landed(spark, landing_root)
-    # The run owns its batch date: replacing that partition makes a retried
-    # run leave the raw tables as one successful run would.
-    loaded = jobs.reload_batch(lines, batch_date, raw_root, replace=True)
-    raw_listings = spark.read.parquet(f"{raw_root}/raw_listings")
-    raw_registry = spark.read.parquet(f"{raw_root}/raw_registry")
-    tables, report = publish.rebuild_star(raw_listings, raw_registry, out_root)
-    return tables, report, loaded["report"]
+def raw_table(spark: SparkSession, raw_root: str, kind: str, existing: DataFrame | None = None) -> DataFrame:
+    """A raw table: rows that exist elsewhere, and those that runs loaded below ``raw_root``."""
+    rows, columns = existing, StructType([*schemas.schema(kind), StructField("batch_date", DateType())])
+    try:
+        loads = spark.read.schema(columns).parquet(f"{raw_root}/{schemas.RAW_TABLES[kind]}")
+        rows = loads if rows is None else rows.unionByName(loads, allowMissingColumns=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    if rows is None:
+        rows = spark.createDataFrame([], columns)
+    return rows
+
+
+def _load_and_rebuild(spark: SparkSession, job: str, landing_root: str, batch_date: str, raw_root: str, out_root: str,
+                      raw_listings: DataFrame | None = None, raw_registry: DataFrame | None = None) -> dict[str, DataFrame]:
+    stamp = jobs.stamp_of(batch_date)
+    lines = landing.read_landed_batch(spark, landing_root, stamp)
+    # A run keeps its rows in a part of its own, so a retry replaces these and nothing else.
+    loaded = jobs.reload_batch(lines, batch_date, raw_root, replace=True, load=f"{job}-{stamp}")
+    tables, report = publish.rebuild_star(raw_table(spark, raw_root, "listings", raw_listings),
+                                          raw_table(spark, raw_root, "registry", raw_registry), out_root)
+    rejected = loaded["report"].where("files_rejected > 0").select(
+        "table_name", F.lit(None).cast("string").alias("column_name"), F.lit("landed objects load").alias("rule"),
+        F.col("files_rejected").alias("failures"))
+    return {"report": report.unionByName(rejected), "loads": loaded["report"], "rejected": loaded["rejected"], **tables}
+
+
+def _look_up(spark: SparkSession, landing_root: str, stamp: str, registry: DataFrame) -> DataFrame:
+    """Land the registry records of the landed listings' barcodes; returns keys without a record."""
+    landed = landing.read_landed(spark, f"{landing_root}/{LISTING_TABLE}_{stamp}.ndjson")
+    keys = rel.distinct_keys(landed.select(
+        F.try_variant_get(F.try_parse_json("value"), "$.ean", "string").alias("ean")), "ean")
+    _land_rows(keyed_lookup(keys, registry).drop("gtin_key", "batch_date"), landing_root, REGISTRY_TABLE, stamp)
+    return lookup_misses(keys, registry)
 
 
 def incremental_refresh(spark: SparkSession, product_pages: DataFrame, registry: DataFrame,
@@ -82,33 +110,28 @@ def incremental_refresh(spark: SparkSession, product_pages: DataFrame, registry:
                         root: str, run_ts: dt.datetime, days: int = 5) -> dict[str, DataFrame]:
     """The weekly run.
 
-    Extracts the listings created since the cutoff (run date minus ``days``)
-    from the newest-first product scans, looks their barcodes up, lands both
-    batches as ``<table>_<cutoff>.ndjson``, loads them into the raw tables
-    under the cutoff date (replacing that date, so a retry does not add rows
-    twice; the tables are seeded from ``raw_listings`` / ``raw_registry`` when
-    given), rebuilds the star and checks it.  Returns the quality report, the load report and the
-    published tables.
+    Extracts the listings created since the cutoff (run date minus ``days``) from the
+    newest-first product scans, looks their barcodes up, lands both batches as
+    ``<table>_<cutoff>.ndjson``, loads them under the cutoff date, rebuilds the star and
+    checks it.  ``raw_listings`` and ``raw_registry`` are tables that exist already; they are
+    read where they are, never copied or changed.  New rows go to ``<root>/raw``, where a
+    retried run replaces only its own.  A week without new listings still rebuilds and
+    checks the star.
+
+    Returns the published tables, ``loads``, ``rejected`` (landed objects with a bad line),
+    ``misses`` (lookup keys without a record) and ``report``: the declared checks, and a
+    failure for each table with rejected objects, so that ``publish.enforce`` stops the run.
     """
     cutoff = jobs.cutoff_of(run_ts, days)
     stamp, batch_date = cutoff.strftime("%Y%m%d"), cutoff.isoformat()
-    landing_root, raw_root = f"{root}/landing", f"{root}/raw"
-    for name, seed in (("raw_listings", raw_listings), ("raw_registry", raw_registry)):
-        if seed is not None:
-            landing.append_raw(seed, f"{raw_root}/{name}")
+    landing_root = f"{root}/landing"
     recent = feeds.incremental_scan(_feed_records(product_pages), cutoff=cutoff)
-    if recent.isEmpty():
-        empty = spark.createDataFrame([], "table_name string, column_name string, rule string, failures bigint")
-        return {"report": empty}
-    _land_records(recent, landing_root, LISTING_TABLE, stamp)
-    landed = landing.read_landed(spark, f"{landing_root}/{LISTING_TABLE}_{stamp}.ndjson")
-    keys = rel.distinct_keys(landed.select(
-        F.try_variant_get(F.try_parse_json("value"), "$.ean", "string").alias("ean")), "ean")
-    found = keyed_lookup(keys, registry).drop("gtin_key", "batch_date")
-    _land_rows(found, landing_root, REGISTRY_TABLE, stamp)
-    tables, report, loads = _load_and_rebuild(spark, landing_root, batch_date, raw_root,
-                                              f"{root}/star")
-    return {"report": report, "loads": loads, **tables}
+    misses = spark.createDataFrame([], "gtin_key bigint")
+    if not recent.isEmpty():
+        _land_records(recent, landing_root, LISTING_TABLE, stamp)
+        misses = _look_up(spark, landing_root, stamp, registry)
+    return {"misses": misses, **_load_and_rebuild(spark, "weekly", landing_root, batch_date, f"{root}/raw", f"{root}/star",
+                                                 raw_listings, raw_registry)}
 
 
 def initial_load(spark: SparkSession, product_pages: DataFrame, store_pages: DataFrame,
@@ -120,14 +143,9 @@ def initial_load(spark: SparkSession, product_pages: DataFrame, store_pages: Dat
     stamp, batch_date = run_ts.strftime("%Y%m%d"), run_ts.date().isoformat()
     landing_root, raw_root = f"{root}/landing", f"{root}/raw"
     _land_records(_feed_records(product_pages), landing_root, LISTING_TABLE, stamp)
-    chain_codes = F.broadcast(chains.select(F.col("code").alias("chain")).distinct())
-    stores = _feed_records(store_pages.join(chain_codes, "chain", "left_semi"))
-    _land_records(stores, landing_root, STORE_TABLE, stamp)
-    landed = landing.read_landed(spark, f"{landing_root}/{LISTING_TABLE}_{stamp}.ndjson")
-    keys = rel.distinct_keys(landed.select(
-        F.try_variant_get(F.try_parse_json("value"), "$.ean", "string").alias("ean")), "ean")
-    found = keyed_lookup(keys, registry).drop("gtin_key", "batch_date")
-    _land_rows(found, landing_root, REGISTRY_TABLE, stamp)
-    tables, report, loads = _load_and_rebuild(spark, landing_root, batch_date, raw_root,
-                                              f"{root}/star")
-    return {"report": report, "loads": loads, **tables}
+    # Pages that name no chain belong to no other scan, so they stay.
+    chain_codes = F.broadcast(chains.select(F.col("code").alias("known_chain")).distinct())
+    stores = store_pages.join(chain_codes, F.col("chain").isNull() | (F.col("chain") == F.col("known_chain")), "left_semi")
+    _land_records(_feed_records(stores), landing_root, STORE_TABLE, stamp)
+    misses = _look_up(spark, landing_root, stamp, registry)
+    return {"misses": misses, **_load_and_rebuild(spark, "first", landing_root, batch_date, raw_root, f"{root}/star")}

@@ -79,10 +79,10 @@ def flattened_order():
     return [F.col("updated_at").desc_nulls_last(), F.col("product_id").desc_nulls_last()]
 
 
-def listing_rows(raw: DataFrame) -> DataFrame:
+def listing_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw listing rows in the flattened shape, without choosing one per barcode."""
     return raw.select(
-        F.col("id").alias("product_id"), "ean", F.col("name").alias("product_name"),
+        *keep, F.col("id").alias("product_id"), "ean", F.col("name").alias("product_name"),
         "ingredients", F.col("vendor").alias("vendor_name"), F.col("image").alias("image_url"),
         "created_at", "updated_at", listing_allergens().alias("allergens"),
         empty_if_null("labels", LABEL_TYPE).alias("labels"),
@@ -296,3 +296,30 @@ def registry_coverage(listings: DataFrame, registry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("_covered").isNotNull()).alias("with_registry")).withColumn(
         "coverage", F.round(F.col("with_registry") / F.col("products"), 6))
+
+
+def price_history_points(merged: DataFrame) -> DataFrame:
+    """Each element of ``price_history`` as a row; NULL elements have neither date nor price."""
+    points = merged.select("product_id", "ean", "category_id", "vendor_id", F.col("store.code").alias("store_code"),
+                           F.explode("price_history").alias("point"))
+    return points.select("product_id", "ean", "category_id", "vendor_id", "store_code",
+                         F.col("point.date").alias("price_date"), F.col("point.price").alias("price"))
+
+
+def price_comparison(raw_listings: DataFrame) -> DataFrame:
+    """Compare the chains' latest offers per barcode.
+
+    An offer is a chain's latest row for a barcode (ties: larger id, then lower price).  If
+    it has no price, the chain has no offer; an older price never steps in.
+    """
+    price = F.when(~F.isnan("current_price"), F.col("current_price"))
+    newest = F.max(F.struct(
+        F.col("updated_at").isNotNull(), "updated_at", F.col("id").isNotNull(), "id",
+        price.isNotNull(), (-price).alias("low"), price.alias("price")))
+    offers = (rel.filter_valid_key(raw_listings, "ean").where(F.col("store.code").isNotNull())
+              .groupBy("ean", F.col("store.code").alias("code")).agg(newest.getField("price").alias("price"))
+              .where("price IS NOT NULL"))
+    prices = offers.groupBy("ean", "price").agg(F.array_sort(F.collect_list("code")).alias("codes"), F.count(F.lit(1)).alias("n"))
+    return prices.groupBy("ean").agg(
+        F.sum("n").alias("chains"), F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"),
+        F.min_by("codes", "price").alias("cheapest_chains"))

@@ -1,40 +1,38 @@
-"""Keep a table of the latest listing per barcode by upserting weekly batches."""
+"""Keep a table of the latest listing per barcode by upserting weekly batches.
+
+The table is stored as what each batch contributed: its own winner per barcode.
+Reading it picks the winner among those.  So an upsert costs as much as its
+batch, never as much as the table, and a repeated batch changes no result.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import relational as rel
 from larder.plans import star
 
 
-def upsert_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one raw batch into the current latest-per-barcode table.
+def upsert_batches(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
+    """Merge raw rows of one or more ``batch_date`` into the table at ``table_root``.
 
-    A batch row replaces the stored row only if it wins under the same rule as
-    a full rebuild (newest ``updated_at``, NULL last, then the larger id), so
-    late losers and repeated rows change nothing, whatever the batch order.
-    The batch's valid rows and the stored rows meet in one window, so each
-    upsert shuffles once.
+    A batch row replaces the stored row only if it wins under the same rule as a
+    full rebuild (newest ``updated_at``, NULL last, then the larger id), so late
+    losers change nothing, whatever the order of the batches.  Returns the table.
     """
-    incoming = star.listing_rows(rel.filter_valid_key(batch, "ean"))
-    rows = incoming if current is None else current.unionByName(incoming)
-    return rel.latest_per_key(rows, ["ean"], star.flattened_order())
+    valid = rel.filter_valid_key(raw, "ean")
+    winners = rel.latest_per_key(star.listing_rows(valid, keep=("batch_date",)), ["batch_date", "ean"], star.flattened_order())
+    winners.write.mode("append").partitionBy("batch_date").parquet(table_root)
+    return current_listings(spark, table_root)
 
 
-def upsert_batches(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
-    """Apply the raw batches in ``batch_date`` order, one upsert each.
+def current_listings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest listing per barcode over all batches upserted so far."""
+    return rel.latest_per_key(spark.read.parquet(table_root).drop("batch_date"), ["ean"], star.flattened_order())
 
-    Every upsert writes a new version of the table and later reads only that,
-    so a version is never overwritten while a plan reads it.  Only the batch
-    dates reach the driver.
-    """
-    dates = [r[0] for r in raw.select("batch_date").distinct().orderBy("batch_date").collect()]
-    current = None
-    for i, d in enumerate(dates):
-        merged = upsert_batch(current, raw.filter(F.col("batch_date") == F.lit(d)))
-        path = f"{table_root.rstrip('/')}/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+
+def compact(spark: SparkSession, table_root: str, new_root: str) -> DataFrame:
+    """Store the current table alone in ``new_root``, a new folder to go on with."""
+    current = rel.latest_per_key(spark.read.parquet(table_root), ["ean"], star.flattened_order())
+    current.write.partitionBy("batch_date").parquet(new_root)
+    return current_listings(spark, new_root)

@@ -167,10 +167,10 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
                                   ("vendor", "vendor_id", "dim_vendor"),
                                   ("price", "price_id", "dim_price"),
                                   ("store", "store_code", "dim_store")]:
-        orphans = quality.check_relationship(fact.select(key), key, stars[parent], key)
-        parts.append(orphans.groupBy(F.col(key).alias("key_value"))
-                     .agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(relation).alias("relation"), "key_value", "rows"))
+        # Counted before the join, so that the key of all unmatched products is one row there.
+        counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        orphans = quality.check_relationship(counts, key, stars[parent], key)
+        parts.append(orphans.select(F.lit(relation).alias("relation"), F.col(key).alias("key_value"), "rows"))
     return rel.union_batches(*parts)
 
 
@@ -588,8 +588,12 @@ def materialize(spark: SparkSession, root: str) -> DataFrame:
 # -- lookups, upserts, streams and end-to-end runs -----------------------------------------
 
 def keyed_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Registry records for every distinct listing barcode read as an integer."""
+    """Registry records for every distinct listing barcode read as an integer.
+
+    Keys without a record are published beside it as the table ``misses``.
+    """
     keys = rel.distinct_keys(_raw(spark, root, "raw_listings"), "ean")
+    pub.publish(refresh.lookup_misses(keys, _raw(spark, root, "raw_registry")), new_work_dir(spark, "keyed_lookup"), "misses")
     return refresh.keyed_lookup(keys, _raw(spark, root, "raw_registry")).select(
         "gtin_key", "gtin", "produktnavn", "firmaNavn", "gln", "epdNr", "sistEndret", "mengde",
         "mengdeType")
@@ -607,8 +611,8 @@ def stream_latest_listings(spark: SparkSession, root: str) -> DataFrame:
     """The latest listing per barcode kept as streaming state over the raw listing rows."""
     raw = _raw(spark, root, "raw_listings")
     work = new_work_dir(spark, "stream_latest_listings")
-    latest.run_latest_stream(spark, root, raw.schema, f"{work}/checkpoint", f"{work}/latest",
-                      glob="raw_listings.parquet")
+    # A pattern, since a stream takes a single file only by pattern; it matches a folder as well.
+    latest.run_latest_stream(spark, f"{root}/raw_listings.parque[t]", raw.schema, f"{work}/checkpoint", f"{work}/latest")
     return latest.read_latest(spark, f"{work}/latest")
 
 
@@ -644,3 +648,14 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
     listings = star.flatten_listings(_raw(spark, root, "raw_listings"))
     registry = star.flatten_registry(_raw(spark, root, "raw_registry"))
     return star.registry_coverage(listings, registry)
+
+
+def price_history_points(spark: SparkSession, root: str) -> DataFrame:
+    """One row per point of each merged product's price history, with the fact's keys."""
+    merged, _ = _merged(spark, root, "price_history_points")
+    return star.price_history_points(merged)
+
+
+def price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per barcode the lowest and highest price that chains ask now, and who is cheapest."""
+    return star.price_comparison(_raw(spark, root, "raw_listings"))

@@ -64,12 +64,15 @@ def build_session(master: str | None = None, app_name: str = "larder",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and streaming checkpoints below it.  Only
-    when the session names no folder (a local run) is a fresh one created.
+    Jobs write intermediate tables and streaming checkpoints below it.  Only a
+    local run may leave it unset and gets a fresh folder; on a cluster every
+    machine would write to its own disk, so that raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="larder-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -44,12 +44,13 @@ def chain_cuts(parsed: DataFrame) -> DataFrame:
 
     A page breaks the chain if its body failed (``failed``), if it is missing
     (``missing``), or if the page before it had no next link (``end``).  The cut
-    is the smallest such page; pages below it are included.  Failed and end
+    is the smallest such page; pages below it are included.  Where the chain ended, what is
+    stored beyond its last page is no failure, so ``end`` wins over the others.  Failed and end
     pages come from one aggregate over the parsed pages; missing pages need
     only ``(scan_id, page)``, so their detection reads no body at all.
     """
-    brk = (F.when(~F.col("ok"), F.struct(F.col("page").alias("cut"), F.lit(0).alias("kind")))
-           .when(~F.col("has_next"), F.struct((F.col("page") + 1).alias("cut"), F.lit(2).alias("kind"))))
+    brk = (F.when(~F.col("ok"), F.struct(F.col("page").alias("cut"), F.lit(1).alias("kind")))
+           .when(~F.col("has_next"), F.struct((F.col("page") + 1).alias("cut"), F.lit(0).alias("kind"))))
     per_scan = parsed.groupBy("scan_id").agg(F.min(brk).alias("b"), F.min("page").alias("first_page"))
     pages = parsed.select("scan_id", "page")
     successors = pages.select("scan_id", (F.col("page") - 1).alias("page"))
@@ -58,10 +59,10 @@ def chain_cuts(parsed: DataFrame) -> DataFrame:
     gap = F.when(F.col("first_page") > 1, F.lit(1)).otherwise(F.col("gap"))
     best = per_scan.join(gaps, "scan_id", "left").select(
         "scan_id", F.least(F.col("b"), F.when(gap.isNotNull(),
-                                              F.struct(gap.alias("cut"), F.lit(1).alias("kind")))).alias("b"))
+                                              F.struct(gap.alias("cut"), F.lit(2).alias("kind")))).alias("b"))
     return best.filter(F.col("b").isNotNull()).select(
         "scan_id", F.col("b.cut").alias("cut"),
-        F.element_at(F.array(F.lit("failed"), F.lit("missing"), F.lit("end")),
+        F.element_at(F.array(F.lit("end"), F.lit("failed"), F.lit("missing")),
                      F.col("b.kind") + 1).alias("reason"))
 
 

@@ -33,8 +33,7 @@ def _next_link(body: str | None) -> str | None:
     return nxt if isinstance(nxt, str) else None
 
 
-def fetch_scans(starts: DataFrame, fetch: Callable[[str], str | None],
-                max_pages: int | None = None) -> DataFrame:
+def fetch_scans(starts: DataFrame, fetch: Callable[[str], str | None]) -> DataFrame:
     """Follow each scan's page chain from its start URL.
 
     ``starts`` has ``scan_id, feed, chain, url``.  ``fetch(url)`` returns the
@@ -46,7 +45,7 @@ def fetch_scans(starts: DataFrame, fetch: Callable[[str], str | None],
         for batch in batches:
             for row in batch.itertuples(index=False):
                 url, page = row.url, 1
-                while url is not None and (max_pages is None or page <= max_pages):
+                while url is not None:
                     try:
                         body = fetch(url)
                     except Exception:

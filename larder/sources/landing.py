@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, \
     StructType, TimestampType
@@ -31,13 +33,29 @@ def read_landed(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     a running sum over the (few) splits of a file gives each split's offset,
     and a line's number is that offset plus its position in the split.
     """
+    # Spark reports paths percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .text(root)
-           .select(F.col("value"), F.col("_metadata.file_path").alias("path"),
+           .select(F.col("value"), path.alias("path"),
                    F.col("_metadata.file_block_start").alias("block")))
     return number_lines(raw)
 
 
+def read_landed_batch(spark: SparkSession, root: str, stamp: str) -> DataFrame:
+    """Read only the objects below ``root`` (files or folders of part files) of one date stamp.
+
+    The names select them before anything is read, so the cost does not grow with the
+    landing history.  Without such an object the result is empty.
+    """
+    try:
+        return read_landed(spark, f"{root.rstrip('/')}/*_{stamp}.ndjson")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, line_no int, value string")
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number the lines of text read with ``path`` and ``block`` (split start) columns."""
     raw = raw.withColumn("seq", F.monotonically_increasing_id())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,12 +28,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def materialize(df: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the table ``name`` with the result of ``df``; later steps read it by name.
 
-    The table is registered in the session catalog with its data under
-    ``<root>/<name>``.  Writing again replaces it, never adds to it.  Spark
-    refuses to overwrite a table that the plan being written reads from,
-    so a query can never truncate its own input.
+    Each result is written to a new folder below ``<root>/<name>``; only then is
+    the name pointed there.  So the plan may read the table it replaces, and a
+    failed write leaves the old version in place.  Old folders stay for readers
+    that still use them.
     """
     spark = df.sparkSession
-    (df.write.mode("overwrite").format("parquet")
-     .option("path", f"{root.rstrip('/')}/{name}").saveAsTable(name))
+    path = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)

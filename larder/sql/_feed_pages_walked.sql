@@ -6,7 +6,7 @@ WITH pages AS (
     FROM feed_pages
 ), breaks AS (
     SELECT scan_id, page AS cut, 0 AS kind FROM pages WHERE NOT ok
-    UNION ALL SELECT scan_id, page + 1, 2 FROM pages WHERE ok AND NOT has_next
+    UNION ALL SELECT scan_id, page + 1, -1 FROM pages WHERE ok AND NOT has_next
     UNION ALL SELECT p.scan_id, p.page + 1, 1 FROM pages p
         WHERE NOT EXISTS (SELECT 1 FROM pages q WHERE q.scan_id = p.scan_id AND q.page = p.page + 1)
     UNION ALL SELECT scan_id, 1, 1 FROM pages GROUP BY scan_id HAVING min(page) > 1

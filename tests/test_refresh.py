@@ -34,3 +34,66 @@ def test_a_retried_refresh_adds_nothing(spark, data_root, tmp_path):
     raw = spark.read.parquet(str(tmp_path / "raw" / "raw_listings"))
     recent = feeds.incremental_scan(feeds.paged_scan(pages, with_text=True), cutoff=dt.date(2024, 3, 19))
     assert raw.count() == recent.count()
+
+
+def listings(spark, rows):
+    """Raw listings from (id, ean, updated day, batch day); other fields are NULL."""
+    from larder import schemas
+    short = spark.createDataFrame(rows, "id long, ean string, updated int, batch int")
+    day = lambda c: F.date_add(F.lit("2024-03-01").cast("date"), F.col(c))
+    made = short.select("id", "ean", day("updated").cast("timestamp").alias("updated_at"), day("batch").alias("batch_date"))
+    return spark.createDataFrame([], schemas.schema("listings")).withColumn(
+        "batch_date", F.lit(None).cast("date")).unionByName(made, allowMissingColumns=True)
+
+
+def test_rows_that_exist_for_the_date_survive_a_retried_run(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet").filter(F.col("feed") == "products")
+    registry = spark.read.parquet(f"{folder}/raw_registry.parquet")
+    run_ts = dt.datetime(2024, 3, 24, 12, tzinfo=dt.timezone.utc)
+    existing = listings(spark, [(10**9 + i, f"made-up-{i}", 1, 18) for i in range(20)])
+    existing.write.parquet(str(tmp_path / "existing"))
+    existing = spark.read.parquet(str(tmp_path / "existing"))
+    for _ in range(2):
+        out = refresh.incremental_refresh(spark, pages, registry, existing, registry, str(tmp_path / "run"), run_ts)
+    recent = feeds.incremental_scan(feeds.paged_scan(pages, with_text=True), cutoff=dt.date(2024, 3, 19))
+    assert refresh.raw_table(spark, str(tmp_path / "run" / "raw"), "listings", existing).count() == 20 + recent.count()
+    assert out["flatten_listings"].where("ean LIKE 'made-up-%'").count() == 20
+    assert out["rejected"].count() == 0
+
+
+def test_a_quiet_week_still_builds_and_checks_the_star(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet").filter(F.col("feed") == "products")
+    registry = spark.read.parquet(f"{folder}/raw_registry.parquet")
+    raw = spark.read.parquet(f"{folder}/raw_listings.parquet")
+    out = refresh.incremental_refresh(spark, pages, registry, raw, registry, str(tmp_path), dt.datetime(2030, 1, 1))
+    assert out["report"].count() == 23 and out["fact_product"].count() > 0
+
+
+def test_a_rejected_object_fails_the_report(spark, tmp_path):
+    import json
+
+    import pytest
+
+    from larder.plans import publish
+    # Made-up feed page whose record has a field that no schema knows.
+    body = json.dumps({"data": [{"id": 1, "ean": "7", "surprise": 1, "created_at": "2024-03-20T00:00:00+01:00"}], "links": {"next": None}})
+    pages = spark.createDataFrame([(1, "products", None, 1, body)], "scan_id long, feed string, chain string, page int, body string")
+    registry = spark.createDataFrame([], "gtin string, batch_date date")
+    out = refresh.incremental_refresh(spark, pages, registry, None, None, str(tmp_path), dt.datetime(2024, 3, 24))
+    assert [r.gtin_key for r in out["misses"].collect()] == [7]
+    assert out["rejected"].count() == 1
+    with pytest.raises(publish.QualityCheckFailed, match="landed objects load"):
+        publish.enforce(out["report"])
+
+
+def test_initial_load_keeps_store_pages_without_a_chain(spark, tmp_path):
+    import json
+    page = lambda i: json.dumps({"data": [{"id": i, "name": f"s{i}"}], "links": {"next": None}})
+    schema = "scan_id long, feed string, chain string, page int, body string"
+    stores = spark.createDataFrame([(1, "stores", None, 1, page(1)), (2, "stores", "A", 1, page(2)), (3, "stores", "B", 1, page(3))], schema)
+    chains = spark.createDataFrame([("A",)], "code string")
+    registry = spark.createDataFrame([], "gtin string, batch_date date")
+    refresh.initial_load(spark, spark.createDataFrame([], schema), stores, chains, registry, str(tmp_path), dt.datetime(2024, 3, 24))
+    assert sorted(r.id for r in refresh.raw_table(spark, str(tmp_path / "raw"), "stores").collect()) == [1, 2]
