@@ -34,7 +34,7 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 _ODD_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 _BYTES = mixed(np.arange(5000, 5256, dtype=np.uint64))
 
-ANCHOR_SCHEMA = "anchor long, doc_id long, place long, around long"
+ANCHOR_SCHEMA = "anchor long, doc_id long, place long, around long, settled boolean"
 SPAN_SCHEMA = "doc_id long, first long, last long"
 
 
@@ -80,15 +80,27 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]
 
 
 def anchors(docs: DataFrame) -> DataFrame:
-    """Every anchor of ``docs``; ``place`` packs the byte position with ``before`` and ``after``."""
+    """Every anchor of ``docs``; ``place`` packs the byte position with ``before`` and ``after``.
+
+    ``settled`` anchors repeat, with all strings around them, earlier in their own text, as
+    those of a phrase said over and over do.  They need no partner, so they get hashes of
+    their own, which spreads them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, limit=1 << 20):
             found = find_anchors(data, offsets)
-            if found:
-                yield pa.record_batch({
-                    "anchor": found["anchor"], "doc_id": rows.column("doc_id").to_numpy()[found["text"]],
-                    "place": found["place"] << 14 | found["before"] << 7 | found["after"], "around": found["around"]})
+            if not found:
+                continue
+            text = found["text"].astype(np.uint64) * _ODD
+            alike = mixed(mixed(found["around"].view(np.uint64) + text) + found["anchor"].view(np.uint64))
+            settled = np.ones(len(alike), bool)
+            settled[np.unique(alike, return_index=True)[1]] = False
+            alone = mixed(alike + np.arange(len(alike), dtype=np.uint64) * _ODD).view(np.int64)
+            yield pa.record_batch({
+                "anchor": np.where(settled, alone, found["anchor"]), "doc_id": rows.column("doc_id").to_numpy()[found["text"]],
+                "place": found["place"] << 14 | found["before"] << 7 | found["after"], "around": found["around"],
+                "settled": settled})
 
     return docs.select("doc_id", "text").mapInArrow(run, ANCHOR_SCHEMA)
 
@@ -208,7 +220,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .withColumn("several", F.min("around").over(group) != F.max("around").over(group)))
     again = F.coalesce((F.col("previous.around") == F.col("around"))
                        & ((F.col("previous.doc_id") != F.col("doc_id")) | (F.col("previous.place") != F.col("place"))), F.lit(False))
-    rows = stored(spark, rows.withColumn("again", again).where("again or several")
+    rows = stored(spark, rows.withColumn("again", F.col("settled") | again).where("again or several")
                   .select("anchor", "doc_id", "place", "again"), "anchors")
     at = F.shiftright("place", 14)
     whole = rows.where("again").select(
