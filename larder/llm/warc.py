@@ -197,7 +197,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return names.repartitionByRange("name").mapInArrow(read, RECORD_SCHEMA)
+    # A task per file: by its few bytes alone the list would be read in one.
+    return names.repartition(max(1, names.count())).mapInArrow(read, RECORD_SCHEMA)
 
 
 def _members(system: fs.FileSystem, path: str) -> Iterator[bytes]:
