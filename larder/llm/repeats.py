@@ -272,9 +272,9 @@ def texts_without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     joined, kept, n_spans = without_repeats(spark, docs)
     whole = F.arrow_udf(lambda x: pa.array([y.decode("utf-8", "ignore") for y in x.to_pylist()], pa.string()), "string")
-    rows = joined.withColumn("repeated_spans_found", n_spans).withColumn(
-        "text", F.when(F.col("repeated_spans_found") > 0, whole(kept)).otherwise(F.col("text")))
-    rows = rows.where((F.col("repeated_spans_found") == 0) | (F.trim("text") != "")).drop("repeated_spans_found")
+    rows = joined.withColumns({
+        "repeats_cut": n_spans, "text": F.when(F.col("repeated_spans_found").isNotNull(), whole(kept)).otherwise(F.col("text"))})
+    rows = rows.where((F.col("repeats_cut") == 0) | (F.trim("text") != "")).drop("repeats_cut", "repeated_spans_found")
     return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
