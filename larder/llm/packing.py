@@ -26,7 +26,7 @@ from larder.llm.frames import stored, table, text_slices
 SEQUENCE_TOKENS = 4096
 SEPARATOR = 1
 PIECES_PER_PARTITION = 200_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 48
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
