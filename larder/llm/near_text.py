@@ -199,11 +199,10 @@ class NearTexts:
         return stored(self.spark, _both_sides(pairs, sets, ["shingles"]).select(
             "a", "b", shared("a_shingles", "b_shingles").alias("both"), size("a"), size("b")), "overlaps")
 
-    def confirmed(self, pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
-        """Pairs that reach the similarity by their full sets."""
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """Pairs that reach the similarity, by their sketches and then by their full sets."""
         pairs = stored(self.spark, self.likely(pairs), "likely-pairs")
-        if sets is None:
-            sets = self.sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
+        sets = self.sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
         return self.linked(self.overlaps(pairs, sets))
 
     def linked(self, overlaps: DataFrame) -> DataFrame:
@@ -285,7 +284,8 @@ def near_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
         f"x.typical = y.typical and x.component < y.component and {100 + percent} * (least(x.core, y.core) "
         f"+ least(x.common - x.core, y.common - y.core)) >= {percent} * (x.n_shingles + y.n_shingles)"))
     pairs = pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    links = links.union(check.confirmed(pairs, sets))
+    # These pairs are so close to the limit that sketches would drop few of them.
+    links = links.union(check.linked(check.overlaps(pairs, sets)))
     found = stored(spark, connected_components(spark, links), "components")
     places = (nodes.join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
               .select("n_shingles", "print_a", "print_b", F.coalesce("component", "doc_id").alias("component")))
