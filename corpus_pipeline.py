@@ -22,8 +22,15 @@ from larder.llm.repeats import texts_without_repeats
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """Let Python workers get whole texts a thousand at a time, which bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts that resemble no labelled language."""
+    with_small_batches(spark)
     found = predicted(F.col("text"), learn(docs))
     return (docs.withColumn("language_found", found)
             .where((F.col("language_found.lang_pred") != UNDETERMINED) & (F.col("language_found.score") >= MIN_LANGUAGE_SCORE))
@@ -32,24 +39,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop very short and repetitive texts and outliers of their language and source."""
-    rejected = judge_documents(spark, docs).where("not kept").select("doc_id")
+    rejected = judge_documents(with_small_batches(spark), docs).where("not kept").select("doc_id")
     return docs.join(stored(spark, rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five words, 80 %)."""
-    rejected = near_groups(spark, docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
+    rejected = near_groups(with_small_batches(spark), docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
     return docs.join(stored(spark, rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes and more that occur earlier in the corpus."""
-    return texts_without_repeats(spark, docs).select(*docs.columns)
+    return texts_without_repeats(with_small_batches(spark), docs).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 4096."""
-    return pack_documents(spark, docs)
+    return pack_documents(with_small_batches(spark), docs)
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.session import new_work_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

@@ -135,7 +135,7 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def score(texts: pa.Array) -> pa.Array:
         names, out = np.array(model.languages, object), []
-        for _, data, offsets in text_slices([pa.record_batch({"text": texts})], limit=4 << 20):
+        for _, data, offsets in text_slices([pa.record_batch({"text": texts})]):
             scores = model.scores(presence(data, offsets))
             best = scores.argmax(axis=1)
             sure = np.clip(scores[np.arange(len(best)), best], 0, 1).astype(float)
