@@ -8,11 +8,12 @@ asked for follows from the similarity: a pair at the limit misses it once in a m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import comb, erf, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,12 @@ PROJECTIONS = 48
 #: Half the width of a window, in distances of a pair at the limit.
 WINDOW = 1.2
 MISSED = 1e-6
+#: Windows begin and end at one of this many even cuts of a sorted projection, rounded outwards.
+CUTS = 128
 #: Vectors of one label are compared in blocks of about this many.
 BLOCK = 8192
+#: Windows of this many vectors are counted together.
+TOGETHER = 64
 
 
 def needed_collisions(projections: int = PROJECTIONS, window: float = WINDOW, missed: float = MISSED) -> int:
@@ -38,48 +43,104 @@ def needed_collisions(projections: int = PROJECTIONS, window: float = WINDOW, mi
     return projections
 
 
+def in_at_least(sets: Iterable[np.ndarray], needed: int) -> np.ndarray:
+    """The bits that are set in at least ``needed`` of some bit sets of one shape.
+
+    All bits are counted at once: ``places[k]`` holds sets that count ``2 ** k`` each, and
+    three of one place add up to one there and one in the next.
+    """
+    places: list[list[np.ndarray]] = [[]]
+    shape = None
+    for one in sets:
+        shape, k = one.shape, 0
+        places[0].append(one)
+        while len(places[k]) == 3:
+            a, b, c = places[k]
+            odd = a ^ b
+            places[k] = [odd ^ c]
+            if k + 1 == len(places):
+                places.append([])
+            places[k + 1].append((a & b) | (odd & c))
+            k += 1
+    reached = np.full(shape, ~np.uint64(0))
+    k = 0
+    while k < len(places) or needed >> k:
+        here = places[k] if k < len(places) else []
+        carry = None
+        if len(here) == 3:
+            a, b, c = here
+            here, carry = [a ^ b ^ c], (a & b) | ((a ^ b) & c)
+        elif len(here) == 2:
+            here, carry = [here[0] ^ here[1]], here[0] & here[1]
+        if carry is not None:
+            if k + 1 == len(places):
+                places.append([])
+            places[k + 1].append(carry)
+        digit = here[0] if here else np.zeros(shape, np.uint64)
+        reached = digit & reached if needed >> k & 1 else digit | reached
+        k += 1
+    return reached
+
+
 def linked_pairs(queries: np.ndarray, data: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each query (a unit vector) the rows of ``data`` whose cosine is at least ``similarity``."""
+    if not len(data):
+        return
     directions = np.random.default_rng(17).standard_normal((queries.shape[1], PROJECTIONS))
     half, needed = WINDOW * sqrt(2 - 2 * similarity), needed_collisions()
     at, placed = queries @ directions, data @ directions
-    order = np.argsort(placed, axis=0)
-    first = np.empty((len(queries), PROJECTIONS), np.int64)
-    last = np.empty_like(first)
+    size = len(data)
+    cuts = np.linspace(0, size, CUTS + 1).astype(np.int64)
+    rank = np.full(-(-size // 64) * 64, size)
+    before, first, last = [], [], []
     for k in range(PROJECTIONS):
-        values = placed[order[:, k], k]
-        first[:, k] = np.searchsorted(values, at[:, k] - half, "left")
-        last[:, k] = np.searchsorted(values, at[:, k] + half, "right")
-    order = np.ascontiguousarray(order.T)
-    for row in range(len(queries)):
-        met = np.concatenate([order[k, a:b] for k, (a, b) in enumerate(zip(first[row].tolist(), last[row].tolist(), strict=True))])
-        close = np.flatnonzero(np.bincount(met, minlength=len(data)) >= needed)
-        yield row, close[data[close] @ queries[row] >= similarity]
+        order = np.argsort(placed[:, k])
+        rank[order] = np.arange(size)
+        # Row c: the set of all vectors before cut c.
+        before.append(np.packbits(rank < cuts[:, None], axis=1).view(np.uint64))
+        values = placed[order, k]
+        first.append(np.searchsorted(cuts, np.searchsorted(values, at[:, k] - half, "left"), "right") - 1)
+        last.append(np.searchsorted(cuts, np.searchsorted(values, at[:, k] + half, "right"), "left"))
+    for start in range(0, len(queries), TOGETHER):
+        part = slice(start, start + TOGETHER)
+        met = in_at_least((x[b[part]] ^ x[a[part]] for x, a, b in zip(before, first, last, strict=True)), needed).view(np.uint8)
+        for row, close in enumerate(met, start):
+            some = np.flatnonzero(close)
+            found = np.flatnonzero(np.unpackbits(close[some]))
+            found = some[found >> 3] * 8 + (found & 7)
+            yield row, found[data[found] @ queries[row] >= similarity]
 
 
 def _block_links(similarity: float):
     def run(group: pa.Table) -> pa.Table:
         asks = group.column("asks").to_numpy().astype(bool)
-        ids, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
-        vectors = np.array(group.column("vector").to_pylist(), np.float64)
+        names, place = np.unique(group.column("node").to_numpy(), return_inverse=True)
+        copies = group.column("copies").to_numpy()
+        vectors = pc.list_flatten(group.column("vector")).to_numpy().reshape(len(place), -1)
+        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        query_ids, data_ids, data_copies = ids[asks], ids[~asks], copies[~asks]
-        links = np.zeros(len(query_ids), np.int64)
-        label = dict(zip(ids.tolist(), ids.tolist(), strict=True))
+        asking, asked = place[asks], place[~asks]
+        # A block meets itself with every vector on both sides; other blocks meet once.
+        itself = len(names) < len(place)
+        links = np.zeros(len(names), np.int64)
+        label = np.arange(len(names))
 
         def top(x: int) -> int:
             while label[x] != x:
-                label[x] = label[label[x]]
                 x = label[x]
-            return x
+            return int(x)
 
         for row, found in linked_pairs(vectors[asks], vectors[~asks], similarity):
-            found = found[data_ids[found] != query_ids[row]]
-            links[row] = data_copies[found].sum()
-            for other in data_ids[found].tolist():
-                a, b = top(int(query_ids[row])), top(other)
-                label[max(a, b)] = min(a, b)
-        return pa.table({"a": query_ids, "b": np.array([top(x) for x in query_ids.tolist()], np.int64), "links": links})
+            found = found[asked[found] != asking[row]]
+            if not len(found):
+                continue
+            links[asking[row]] += copies[~asks][found].sum()
+            if not itself:
+                links[asked[found]] += copies[asks][row]
+            around = np.append(asked[found], asking[row])
+            tops = [top(x) for x in np.unique(label[around]).tolist()]
+            label[tops] = label[around] = min(tops)
+        return pa.table({"a": names, "b": names[[top(x) for x in range(len(names))]], "links": links})
 
     return run
 
@@ -102,9 +163,10 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, similarity: float = 0.
     kinds = groups.groupBy("label", F.size("vector").alias("length")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.withColumn("length", F.size("vector")).join(kinds, ["label", "length"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asking = placed.select("label", "length", F.col("block").alias("i"), others.alias("j"), "node", "copies", "vector", F.lit(1).alias("asks"))
-    asked = placed.select("label", "length", others.alias("i"), F.col("block").alias("j"), "node", "copies", "vector", F.lit(0).alias("asks"))
+    later = F.explode(F.sequence(F.col("block"), F.col("blocks") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("block")))
+    asking = placed.select("label", "length", F.col("block").alias("i"), later.alias("j"), "node", "copies", "vector", F.lit(1).alias("asks"))
+    asked = placed.select("label", "length", earlier.alias("i"), F.col("block").alias("j"), "node", "copies", "vector", F.lit(0).alias("asks"))
     links = stored(spark, asking.union(asked).groupBy("label", "length", "i", "j")
                    .applyInArrow(_block_links(similarity), "a long, b long, links long"), "links")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
