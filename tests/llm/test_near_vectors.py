@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from larder.llm import near_vectors as module
-from larder.llm.near_vectors import near_embeddings, near_vectors
+from larder.llm.near_vectors import in_at_least, near_embeddings, near_vectors
 
 
 def plain(rows, similarity=0.93):
@@ -29,6 +29,15 @@ def plain(rows, similarity=0.93):
     return {k: (links[k], group[k]) for k in links}
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 48])
+def test_bits_counted_over_sets(size):
+    bits = np.random.default_rng(size).integers(0, 2, (size, 3, 128)).astype(bool)
+    sets = [np.packbits(x, axis=1).view(np.uint64) for x in bits]
+    for needed in range(size + 2):
+        got = np.unpackbits(in_at_least(sets, needed).view(np.uint8), axis=1).astype(bool)
+        assert (got == (bits.sum(axis=0) >= needed)).all()
+
+
 @pytest.mark.parametrize("block", [8192, 90])
 def test_groups_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(module, "BLOCK", block)
