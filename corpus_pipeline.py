@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import stored, table
-from larder.llm.language import UNDETERMINED, learn, predicted
+from larder.llm.language import UNDETERMINED, has_letter, learn, predicted
 from larder.llm.near_text import near_groups
 from larder.llm.packing import pack_documents
 from larder.llm.quality import judge_documents
@@ -29,9 +29,15 @@ def with_small_batches(spark: SparkSession) -> SparkSession:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that resemble no labelled language."""
+    """Drop texts without letters and texts that resemble no labelled language.
+
+    Without any labels to learn from, every text with a letter stays.
+    """
     with_small_batches(spark)
-    found = predicted(F.col("text"), learn(docs))
+    model = learn(docs)
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
+    found = predicted(F.col("text"), model)
     return (docs.withColumn("language_found", found)
             .where((F.col("language_found.lang_pred") != UNDETERMINED) & (F.col("language_found.score") >= MIN_LANGUAGE_SCORE))
             .drop("language_found"))

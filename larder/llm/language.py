@@ -93,7 +93,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; false for NULL."""
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
@@ -104,7 +105,7 @@ def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     id; their n-gram sets, not their texts, reach the driver.  None without any labels.
     """
     labelled = docs.select("doc_id", "lang", "text").where(
-        F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & _has_letter(F.col("text")))
+        F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & has_letter(F.col("text")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("k", F.row_number().over(order)).where(F.col("k") <= per_language)
     sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
@@ -143,7 +144,7 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
         return pa.concat_arrays(out) if out else pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
     none = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return F.when(_has_letter(text), score(text)).otherwise(none)
+    return F.when(has_letter(text), score(text)).otherwise(none)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:

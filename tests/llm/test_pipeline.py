@@ -45,3 +45,9 @@ def test_odd_rows(spark, data_root, tmp_path, empty):
     docs.selectExpr("*", "1 as score", "2 as spans", "3 as component").write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert (packed.count() == 0) == empty
+
+
+def test_texts_stay_without_language_labels(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "12 + 3", None), (3, None, None), (4, "flere ord", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
