@@ -8,6 +8,9 @@ or a failed stage never costs more than that stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,26 @@ def with_small_batches(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def by_row(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Let a stage that decides by ``doc_id`` decide on each row, also where ids repeat or are NULL.
+
+    The stage then sees unique numbers in the order of the ids, stored with the rows so that
+    a task run again finds the same ones.  Its result has the given ids.
+    """
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+            return stage(spark, docs, sf_dir)
+        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+        rows = (docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumns({"given_doc_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+        found = stage(spark, stored(spark, rows, "numbered"), sf_dir)
+        return found.withColumn("doc_id", F.col("given_doc_id")).select(*docs.columns)
+
+    return run
+
+
+@by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts that resemble no labelled language.
 
@@ -43,18 +66,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
             .drop("language_found"))
 
 
+@by_row
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop very short and repetitive texts and outliers of their language and source."""
     rejected = judge_documents(with_small_batches(spark), docs).where("not kept").select("doc_id")
     return docs.join(stored(spark, rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
+@by_row
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five words, 80 %)."""
     rejected = near_groups(with_small_batches(spark), docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
     return docs.join(stored(spark, rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
+@by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes and more that occur earlier in the corpus."""
     return texts_without_repeats(with_small_batches(spark), docs).select(*docs.columns)

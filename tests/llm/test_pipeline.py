@@ -1,6 +1,7 @@
 """The pipeline on tables, on odd rows, and stage by stage."""
 
 import os
+import random
 
 import pytest
 
@@ -51,3 +52,19 @@ def test_texts_stay_without_language_labels(spark):
     docs = spark.createDataFrame([(1, "plain words", None), (2, "12 + 3", None), (3, None, None), (4, "flere ord", None)],
                                  "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    rng = random.Random(3)
+    # Made-up texts; two rows are loaded twice, and different texts share an id or have none.
+    twice, other, third = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(3))
+    rows = [(1, twice), (1, twice), (2, other), (2, "too short"), (None, third), (None, third), (None, "short")]
+    docs = spark.createDataFrame([(i, x, "en", "s") for i, x in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([twice, twice, other, third, third])
+    single = corpus_pipeline.keep_one_of_near_copies(spark, kept, "")
+    assert {(r.doc_id, r.text) for r in single.collect()} == {(1, twice), (2, other), (None, third)}
+    assert single.count() == 3
+    passages = spark.createDataFrame([(5, other + third), (5, twice), (5, third + "end")], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, passages, "")
+    assert sum(len(r.text) for r in cut.collect()) == len(other + third + twice + "end")
