@@ -10,6 +10,8 @@ every suffix with every other is out of reach, so suffixes are sorted by inducti
    repeat with all strings around them and are settled at once.
 3. The rest are sorted with what follows them, and the order and the common prefixes of
    all suffixes up to 68 bytes to their left are induced from that, one byte at a time.
+4. An anchor with more surroundings than are sorted together, such as a line that much of
+   the corpus has, is settled by hashes of its strings instead, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.frames import stored, table, text_slices
+from larder.llm.frames import broadcast_if_small, stored, table, text_slices
 from larder.llm.near_text import mixed
 
 STRING = 100
 ANCHOR = 32
 REACH = STRING - ANCHOR  # the most bytes between the start of a string and its anchor
-#: Suffixes sorted together in memory; a run of equal anchors is never divided.
+#: Suffixes sorted together in memory; anchors with more surroundings are never sorted.
 SORTED_TOGETHER = 50_000
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -199,7 +201,29 @@ def _sort_by_induction(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _sorted_spans(rows.combine_chunks())
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def crowded_anchors(spark: SparkSession, open_anchors: DataFrame, most: int) -> DataFrame:
+    """Each ``anchor`` that has more than ``most`` rows."""
+    return stored(spark, open_anchors.groupBy("anchor").count().where(F.col("count") > most).select("anchor"), "crowded")
+
+
+def hashed_repeats(spark: SparkSession, surroundings: DataFrame) -> DataFrame:
+    """The spans of all strings around anchors that start earlier too, whatever their number.
+
+    ``surroundings`` comes from :func:`_with_bytes`.  Equal strings have equal anchors at equal
+    distances, so a string is known by that distance and a 128-bit hash.
+    """
+    distance = F.explode(F.sequence(STRING - F.octet_length("right"), F.octet_length("left")))
+    whole = F.expr(f"concat(substring(left, 1, distance), substring(right, 1, {STRING} - distance))")
+    strings = stored(spark, surroundings.withColumn("distance", distance).select(
+        "distance", F.unhex(F.md5(whole)).alias("string"), F.struct("doc_id", (F.col("at") - F.col("distance")).alias("first")).alias("start")),
+        "strings")
+    oldest = (strings.groupBy("distance", "string").agg(F.min("start").alias("oldest"), F.max("start").alias("newest"))
+              .where("oldest < newest").drop("newest"))
+    return strings.join(oldest, ["distance", "string"]).where("start > oldest").select(
+        "start.doc_id", "start.first", (F.col("start.first") + STRING).alias("last"))
+
+
+def repeated_spans(spark: SparkSession, docs: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """``doc_id`` and ``spans`` (``first``, ``last`` after the end; they may overlap) of repeated bytes.
 
     A string of 100 bytes repeats if it also starts in a smaller ``doc_id`` or earlier in the
@@ -226,7 +250,13 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     whole = rows.where("again").select(
         "doc_id", (at - F.shiftright("place", 7).bitwiseAND(127)).alias("first"),
         (at - F.col("place").bitwiseAND(127) + STRING).alias("last"))
-    induced = (_with_bytes(docs, rows.where("not again").select("anchor", "doc_id", "place"))
+    unsettled = rows.where("not again").select("anchor", "doc_id", "place")
+    crowded = crowded_anchors(spark, unsettled, sorted_together)
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        whole = whole.union(hashed_repeats(spark, _with_bytes(docs, unsettled.join(crowded, "anchor", "left_semi"))))
+        unsettled = unsettled.join(crowded, "anchor", "left_anti")
+    induced = (_with_bytes(docs, unsettled)
                .repartition("anchor").sortWithinPartitions("anchor", "right")
                .mapInArrow(_sort_by_induction, SPAN_SCHEMA))
     spans = whole.union(induced).union(copies.select("doc_id", F.lit(0).cast("long"), "size"))

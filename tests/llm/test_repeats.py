@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from larder.llm import repeats
 from larder.llm.repeats import unrepeated_documents, without_repeats
 
 
@@ -64,3 +65,24 @@ def test_table(spark, data_root):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in unrepeated_documents(spark, sf_dir).collect()}
     assert got == plain(texts)
+
+
+@pytest.mark.parametrize("most", [0, 20])
+def test_a_common_line_is_never_sorted_in_one_task(spark, monkeypatch, most):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choices("abcdé \n", k=n))
+    line, ends = word(60), [word(50) for _ in range(5)]
+    # Made-up texts with one line in common, most of them with surroundings of their own.
+    texts = {i: word(rng.randrange(90)) + rng.choice(["", "x", *ends]) + line + rng.choice(["", "y", *ends]) + word(70) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    sorted_rows, with_bytes = [], repeats._with_bytes
+
+    def watched(docs, anchors):
+        sorted_rows.append(max((r["count"] for r in anchors.groupBy("anchor").count().collect()), default=0))
+        return with_bytes(docs, anchors)
+
+    monkeypatch.setattr(repeats, "_with_bytes", watched)
+    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (most,))
+    expected, got = plain(texts), found(spark, docs)
+    assert {k: (got[k], expected[k]) for k in expected if got.get(k) != expected[k]} == {}
+    assert sorted_rows[0] > most >= sorted_rows[-1]
