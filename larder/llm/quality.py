@@ -3,7 +3,8 @@
 Each document gets a vector of transformed text statistics.  For every language and
 source the minimum-covariance-determinant estimate (mean and covariance of the most
 central three quarters of the vectors, refined by concentration steps) describes what is
-usual there; a document far from it by Mahalanobis distance is rejected.
+usual there; a document far from it by Mahalanobis distance is rejected.  The fewer
+documents a source has, the more its estimate is drawn towards that of its language.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from larder.llm.frames import stored, table
 BLANK = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Smallest group with estimates of its own; smaller sources of a language share theirs.
-MIN_GROUP = 200
+#: The estimate of a language counts as much as this many documents of a source.
+LANGUAGE_WEIGHT = 20.0
 CENTRAL = 0.75
 STEPS = 3
 #: Squared distance beyond which a document is rejected.
@@ -83,18 +84,22 @@ def _squared_distance(names: list[str]) -> Column:
     return sum((value * value for value in solved[1:]), solved[0] * solved[0])
 
 
-def _estimates(rows: DataFrame, features: dict[str, float]) -> DataFrame:
-    """Per group the mean and the Cholesky factor of the covariance of ``rows``.
+def _moments(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per group the number of ``rows``, their mean and their covariance."""
+    pairs = combinations_with_replacement(range(len(names)), 2)
+    return rows.groupBy("group").agg(
+        F.count("*").alias("n"), *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
+        *[F.covar_pop(names[i], names[j]).alias(f"c_{j}_{i}") for i, j in pairs])
+
+
+def _factored(moments: DataFrame, floors: list[float]) -> DataFrame:
+    """Means and the Cholesky factors of the covariances.
 
     The harmless deviations are added to the variances, so that constant statistics, as
     most documents have them, leave the covariance regular.
     """
-    names, floors = list(features), list(features.values())
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    out = rows.groupBy("group").agg(
-        *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c_{j}_{i}") for i, j in pairs])
-    for i in range(len(names)):
+    out = moments
+    for i in range(len(floors)):
         for j in range(i + 1):
             rest = F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)
             for k in range(j):
@@ -102,7 +107,21 @@ def _estimates(rows: DataFrame, features: dict[str, float]) -> DataFrame:
             # Rounding alone could push a pivot below the floor's own share.
             rest = F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2 / 4))) if i == j else rest / F.col(f"l_{j}_{j}")
             out = out.withColumn(f"l_{i}_{j}", rest)
-    return out.drop(*[f"c_{j}_{i}" for i, j in pairs])
+    return out.select("group", *[x for x in out.columns if x[:2] in ("m_", "l_")])
+
+
+def _drawn(moments: DataFrame, wider: DataFrame) -> DataFrame:
+    """Means and covariances of groups, drawn towards those of the wider group of each.
+
+    ``wider`` maps each ``group`` to its ``wider`` one.  The weight of a group's own estimate
+    grows smoothly with its rows.
+    """
+    values = [x for x in moments.columns if x[:2] in ("m_", "c_")]
+    own = F.col("own.n") / (F.col("own.n") + LANGUAGE_WEIGHT)
+    return (moments.alias("own").join(wider.alias("w"), "group")
+            .join(moments.alias("all"), F.col("w.wider") == F.col("all.group"))
+            .select(F.col("own.group").alias("group"),
+                    *[(own * F.col(f"own.{x}") + (1 - own) * F.col(f"all.{x}")).alias(x) for x in values]))
 
 
 def robust_distances(spark: SparkSession, rows: DataFrame, features: dict[str, float]) -> DataFrame:
@@ -110,18 +129,26 @@ def robust_distances(spark: SparkSession, rows: DataFrame, features: dict[str, f
 
     Starts from the rows nearest to the medians and repeats the concentration step: estimate
     mean and covariance from the central rows, then take the rows nearest to that estimate.
-    ``rows`` is read once per step, so pass a stored table.
+    If ``rows`` have a column ``wider``, these larger groups are estimated too, and each
+    group's estimate is drawn towards that of its wider one.  ``rows`` is read once per step,
+    so pass a stored table.
     """
-    names = list(features)
-    start = rows.groupBy("group").agg(*[F.percentile_approx(name, 0.5).alias(f"m_{i}") for i, name in enumerate(names)])
-    for i, floor in enumerate(features.values()):
+    names, floors = list(features), list(features.values())
+    groups = F.array("group", "wider") if "wider" in rows.columns else F.array("group")
+    members = rows.select(F.explode(groups).alias("group"), *names)
+    start = members.groupBy("group").agg(*[F.percentile_approx(name, 0.5).alias(f"m_{i}") for i, name in enumerate(names)])
+    for i, floor in enumerate(floors):
         start = start.withColumns({f"l_{i}_{j}": F.lit(floor if i == j else 0.0) for j in range(i + 1)})
     estimates = stored(spark, start, "estimates")
     for _ in range(STEPS):
-        near = rows.join(estimates, "group").withColumn("distance", _squared_distance(names)).select("group", "distance", *names)
+        near = members.join(estimates, "group").withColumn("distance", _squared_distance(names)).select("group", "distance", *names)
         limit = near.groupBy("group").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("most"))
         central = near.join(stored(spark, limit, "limits"), "group").where("distance <= most")
-        estimates = stored(spark, _estimates(central, features), "estimates")
+        moments = stored(spark, _moments(central, names), "moments")
+        estimates = _factored(moments, floors)
+    if "wider" in rows.columns:
+        estimates = _factored(_drawn(moments, rows.select("group", "wider").distinct()), floors)
+    estimates = stored(spark, estimates, "estimates")
     return rows.join(estimates, "group").withColumn("distance", _squared_distance(names)).select(*rows.columns, "distance")
 
 
@@ -138,11 +165,9 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     rows = stored(spark, rows, "statistics")
     passed = rows.where("not base_failed")
-    sizes = passed.groupBy("lang", "source").count().withColumn(
-        "group", F.xxhash64("lang", F.lit("/"), F.when(F.col("count") >= MIN_GROUP, F.col("source")),
-                            F.col("source").isNull() & (F.col("count") >= MIN_GROUP)))
-    passed = (passed.alias("r").join(sizes.alias("s"), F.expr("r.lang <=> s.lang and r.source <=> s.source"))
-              .select("r.*", "s.group", *[F.expr(rule).alias(name) for name, (rule, _) in FEATURES.items()]))
+    passed = passed.select(
+        "*", F.xxhash64("lang", F.lit("/"), "source", F.col("source").isNull()).alias("group"), F.xxhash64("lang").alias("wider"),
+        *[F.expr(rule).alias(name) for name, (rule, _) in FEATURES.items()])
     judged = robust_distances(spark, stored(spark, passed, "vectors"), {k: v[1] for k, v in FEATURES.items()})
     columns = [x for x in rows.columns]
     return (judged.select(*columns, "distance")
