@@ -30,6 +30,19 @@ def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def with_group_columns(rows: DataFrame, groups: DataFrame, key: str, copies: str = "copies") -> DataFrame:
+    """Give every row the columns of its group of equal ``key`` values.
+
+    ``groups`` is a stored table with one row per key and its number of ``copies``.  Groups
+    that hold over a thousandth of all rows, at most a thousand, are broadcast, so none of
+    them gathers in one task; the others are joined by shuffling.
+    """
+    limit = (groups.agg(F.sum(copies)).first()[0] or 0) // 1000
+    large = F.broadcast(groups.where(F.col(copies) > limit).drop(copies))
+    small = groups.where(F.col(copies) <= limit).drop(copies)
+    return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(small, key))
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
