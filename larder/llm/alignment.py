@@ -9,39 +9,33 @@ the documents.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, product
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
 
 from larder.llm.frames import stored, table, text_slices, with_group_columns
-from larder.llm.pieces import PieceEncoder, default_model
+from larder.llm.pieces import SPACE, default_model
 
-CACHED_STRETCHES = 100_000
-CACHED_LENGTH = 48
 BROADCAST_PAIRS = 200_000
 
-# White space as the byte-level tokenizer splits at it.
-WHITE = r"\t-\r \x85\xa0  -     　"
+# How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 PAIR_TYPE = pa.struct([("pair", pa.int64()), ("times", pa.int64())])
 ALIGNED_SCHEMA = ("text_key binary, copies long, " + ", ".join(f"{name} long" for name in MEASURES)
                   + ", groups_sha256 string, pairs array<struct<pair: long, times: long>>")
 
-#: Measures of a stretch, its groups as text, its pairs and how often each is linked.
-Stretch = tuple[int, int, int, int, str, bytes, bytes]
-
-
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
@@ -52,92 +46,88 @@ def byte_letters() -> dict[str, int]:
     return {chr(x): x for x in printable} | {chr(256 + k): x for k, x in enumerate(moved)}
 
 
-def token_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """Cut two token lists over the same bytes wherever a token of both ends."""
-    i = j = first_i = first_j = 0
-    end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
-    while True:
-        if end_a < end_b:
-            i += 1
-            end_a += sizes_a[a[i]]
-        elif end_b < end_a:
-            j += 1
-            end_b += sizes_b[b[j]]
-        else:
-            i, j = i + 1, j + 1
-            yield a[first_i:i], b[first_j:j]
-            if i == len(a):
-                return
-            first_i, first_j = i, j
-            end_a += sizes_a[a[i]]
-            end_b += sizes_b[b[j]]
+def _runs(sizes: np.ndarray) -> np.ndarray:
+    """The place within its run of every element of runs of the given sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 class Aligner:
     """Tokenises texts with a byte-level tokenizer (A) and a piece model (B) and aligns them.
 
-    Both work on a space followed by the text.  Neither has a token that crosses from a
-    word to the white space behind it, apart from characters that some piece does hold
-    there, so texts are cut at these places and every stretch is aligned once.
+    Both work on a space followed by the text.
     """
 
     def __init__(self, definition: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True
         letters = byte_letters()
-        vocabulary = self.first.get_vocab()
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.bytes_a[number] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else token.encode()
-        pieces = PieceEncoder(model)
-        self.segment, self.bytes_b = pieces.segment, pieces.surface
-        self.sizes_a, self.sizes_b = [len(x) for x in self.bytes_a], [len(x) for x in self.bytes_b]
-        inside = {c for x in self.bytes_b for c in re.findall(f"(?<=[^{WHITE}])[{WHITE}]", x.decode("utf-8", "replace"))}
-        held = f"[{re.escape(''.join(sorted(inside)))}]" if inside else "(?!)"
-        self.cut = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:{held}[{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+").findall
-        self.cache: dict[str, Stretch | None] = {}
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> Stretch | None:
-        """The alignment of one stretch, or None if the tokens of a side don't give its bytes."""
-        data = text.encode()
-        if b"".join([self.bytes_a[x] for x in a]) != data or b"".join([self.bytes_b[x] for x in b]) != data:
-            return None
-        width, parts, pairs, times = len(self.sizes_b), [], [], []
-        for in_a, in_b in token_groups(a, b, self.sizes_a, self.sizes_b):
-            parts.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-            if len(in_a) == 1 == len(in_b):
-                pairs.append(in_a[0] * width + in_b[0])
-                times.append(1)
-            else:
-                # Distinct ids are paired, so a long group of few ids stays small.
-                for (x, n), (y, m) in product(Counter(in_a).items(), Counter(in_b).items()):
-                    pairs.append(x * width + y)
-                    times.append(n * m)
-        return len(a), len(b), len(parts), sum(times), ";".join(parts), np.array(pairs).tobytes(), np.array(times).tobytes()
-
-    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
-        """Per text its measures, the digest of its groups, and its distinct pairs with their links."""
-        if len(self.cache) > CACHED_STRETCHES:
-            self.cache.clear()
-        known, cuts = self.cache, [self.cut(" " + text) if text else [] for text in texts]
-        missing = list(set(chain.from_iterable(cuts)).difference(known))
-        encoded = self.first.encode_batch_fast(missing, add_special_tokens=False)
-        for text, a, b in zip(missing, encoded, self.segment(missing), strict=True):
-            known[text] = self._align(text, a.ids, np.frombuffer(b, "<u4").tolist())
-        for cut in cuts:
-            found = [known[text] for text in cut]
-            if not found or None in found:
-                yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-                continue
-            *sizes, parts, pairs, times = zip(*found, strict=True)
-            pair, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-            links = np.zeros(len(pair), np.int64)
-            np.add.at(links, place, np.frombuffer(b"".join(times), np.int64))
-            yield *map(sum, sizes), sha256(";".join(parts).encode()).hexdigest(), pair, links
-        for text in missing:
-            if len(text) > CACHED_LENGTH:
-                del known[text]
+        vocabulary = json.loads(definition)["model"]["vocab"]
+        # Ids follow the order of merges, so they serve as ranks.  Special tokens are not spelt in these letters or never merged.
+        ranks = {bytes(letters[c] for c in token): number for token, number in vocabulary.items() if letters.keys() >= set(token)}
+        special = {x["content"].encode() for x in json.loads(definition)["added_tokens"]}
+        self.first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks={k: v for k, v in ranks.items() if k not in special},
+                                       special_tokens={})
+        self.second = second = SentencePieceProcessor(model_proto=model)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.bytes_a[number] = token
+        self.bytes_b = [bytes([int(piece[3:-1], 16)]) if second.is_byte(k) else piece.replace(SPACE, " ").encode()
+                        for k, piece in enumerate(map(second.id_to_piece, range(len(second))))]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
+        # Ids as text, with the mark that follows inside a group and at its end.
+        self.names_a, self.names_b = (
+            np.array([[f"{k},", f"{k}{mark}"] for k in range(len(sizes))], object)
+            for sizes, mark in ((self.sizes_a, "|"), (self.sizes_b, ";")))
+
+    def tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of both sides; none for texts that are empty or that a side does not render exactly."""
+        a = [self.first.encode_ordinary(" " + text) if text else [] for text in texts]
+        b = self.second.encode(texts, num_threads=1)
+        for k, text in enumerate(texts):
+            data = b" " + text.encode()
+            if b"".join(map(self.bytes_a.__getitem__, a[k])) != data or b"".join(map(self.bytes_b.__getitem__, b[k])) != data:
+                a[k], b[k] = [], []
+        return a, b
+
+    def align(self, texts: list[str]) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Align all texts at once.
+
+        Returns the measures, the digests of the groups, and the distinct linked pairs of each
+        text: where they start, their numbers (A id times the size of B plus B id) and links.
+        """
+        lists = self.tokens(texts)
+        (a, count_a), (b, count_b) = ((np.fromiter(chain.from_iterable(x), np.int64), np.array(list(map(len, x)))) for x in lists)
+        # Both sides cover the same bytes, so a common end closes a group, at the latest with its text.
+        end_a, end_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        closes_a, closes_b = np.isin(end_a, end_b, assume_unique=True), np.isin(end_b, end_a, assume_unique=True)
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        text_of = np.repeat(np.arange(len(texts)), count_a)[closes_a]
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            totals = np.concatenate(([0], np.cumsum(values)))
+            return np.diff(totals[np.searchsorted(text_of, np.arange(len(texts) + 1))])
+
+        names = np.empty(len(a) + len(b), object)
+        names[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = self.names_a[a, closes_a.astype(int)]
+        names[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = self.names_b[b, closes_b.astype(int)]
+        ends = np.concatenate(([0], np.cumsum(count_a + count_b))).tolist()
+        digests = [sha256("".join(names[x:y].tolist())[:-1].encode()).hexdigest() if x < y else "" for x, y in zip(ends, ends[1:])]
+
+        # Distinct ids of a group are paired, so a long group of few ids stays small.
+        width_a, width_b = len(self.sizes_a), len(self.sizes_b)
+        ids_a, times_a = np.unique(group_a * width_a + a, return_counts=True)
+        ids_b, times_b = np.unique(group_b * width_b + b, return_counts=True)
+        distinct_b = np.bincount(ids_b // width_b, minlength=len(in_b))
+        partners = distinct_b[ids_a // width_a]
+        left = np.repeat(np.arange(len(ids_a)), partners)
+        right = (np.cumsum(distinct_b) - distinct_b)[ids_a[left] // width_a] + _runs(partners)
+        keys = (text_of[ids_a[left] // width_a] * width_a + ids_a[left] % width_a) * width_b + ids_b[right] % width_b
+        order = np.argsort(keys)
+        keys, links = keys[order], (times_a[left] * times_b[right])[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        pairs, links = keys[first], np.add.reduceat(links, first) if len(first) else links
+        measures = dict(zip(MEASURES, (count_a, count_b, per_text(np.ones(len(in_a), np.int64)), per_text(in_a * in_b)), strict=True))
+        starts = np.searchsorted(pairs, np.arange(len(texts) + 1) * width_a * width_b)
+        return measures, digests, starts, pairs % (width_a * width_b), links
 
 
 @lru_cache(maxsize=1)
@@ -152,14 +142,14 @@ def align_texts(texts: DataFrame, definition: str, model: bytes) -> DataFrame:
         both = aligner(definition, model)
         for rows, data, offsets in text_slices(batches):
             raw = data.tobytes()
-            found = both.align([raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
-            *measures, digest, pairs, times = zip(*found, strict=True)
-            ends = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
-            links = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times))], fields=list(PAIR_TYPE))
+            measures, digests, starts, pairs, links = both.align(
+                [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
+            entries = pa.StructArray.from_arrays([pa.array(pairs), pa.array(links)], fields=list(PAIR_TYPE))
             yield pa.record_batch({
                 "text_key": rows.column("text_key"), "copies": rows.column("copies"),
-                **{name: pa.array(values, pa.int64()) for name, values in zip(MEASURES, measures, strict=True)},
-                "groups_sha256": pa.array(digest, pa.string()), "pairs": pa.ListArray.from_arrays(pa.array(ends), links)})
+                **{name: pa.array(values) for name, values in measures.items()},
+                "groups_sha256": pa.array(digests, pa.string()),
+                "pairs": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), entries)})
 
     return texts.select("text_key", "copies", "text").mapInArrow(run, ALIGNED_SCHEMA)
 
@@ -223,7 +213,7 @@ def align_documents(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, p
     key = F.unhex(F.sha2(text, 256)).alias("text_key")
     distinct = docs.select(text.alias("text")).groupBy("text").agg(F.count(F.lit(1)).alias("copies")).select("text", "copies", key)
     aligned = stored(spark, align_texts(distinct, definition, model).withColumn("text_id", F.monotonically_increasing_id()), "aligned")
-    sums = sum_links(aligned, count_pairs(spark, aligned, len(PieceEncoder(model).surface)), broadcast_pairs)
+    sums = sum_links(aligned, count_pairs(spark, aligned, len(SentencePieceProcessor(model_proto=model))), broadcast_pairs)
     measured = stored(spark, aligned.drop("pairs").join(sums, "text_id", "left"), "measured")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), key)
     return with_group_columns(rows, measured, "text_key").select(

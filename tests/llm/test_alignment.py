@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from larder.llm.alignment import align_documents, aligner, byte_letters
+from larder.llm.alignment import Aligner, align_documents, byte_letters
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -18,6 +18,7 @@ FIRST = Tokenizer.from_file(BYTES)
 FIRST.encode_special_tokens = True
 SECOND = SentencePieceProcessor(model_file=PIECES)
 LETTERS = byte_letters()
+BOTH = Aligner(FIRST.to_str(), SECOND.serialized_model_proto())
 
 
 def plain_groups(text):
@@ -70,12 +71,13 @@ TEXT = st.lists(st.sampled_from(["word", "Wörter", " ", "  ", "\n", "\r\n", ";\
 @settings(max_examples=500, deadline=None)
 @given(TEXT)
 def test_groups_equal_those_of_whole_texts(text):
-    both = aligner(open(BYTES, encoding="utf-8").read(), open(PIECES, "rb").read())
-    (n_a, n_b, n_groups, n_links, found, *_), = both.align([text])
+    measures, found, starts, pairs, times = BOTH.align(["one two", text, "three"])
     groups = plain_groups(text)
-    assert found == digest(groups)
-    assert (n_a, n_b, n_groups) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
-    assert n_links == sum(len(a) * len(b) for a, b in groups)
+    assert found[1] == digest(groups)
+    links = Counter((x, y) for a, b in groups for x in a for y in b)
+    assert [int(x[1]) for x in measures.values()] == [sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), links.total()]
+    mine = slice(starts[1], starts[2])
+    assert {divmod(int(p), len(SECOND)): int(n) for p, n in zip(pairs[mine], times[mine])} == links
 
 
 @pytest.mark.parametrize("broadcast_pairs", [0, 20, 200_000])
