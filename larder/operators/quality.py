@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 REPORT_COLUMNS = ["table_name", "column_name", "rule", "failures"]
 
@@ -77,3 +79,39 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     parts = _failures(tables, rules)
     report = reduce(lambda a, b: a.unionByName(b), parts)
     return report.select(*REPORT_COLUMNS[:3], F.col("failures").cast("bigint").alias("failures"))
+
+
+def holds_value(field: StructField) -> Column:
+    """True if a field is filled.
+
+    NULL, an empty array and text of spaces, tabs and line breaks alone are not; a struct
+    is if any of its members is not NULL; every number is, 0 and NaN included.
+    """
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (ArrayType, MapType)):
+        filled = F.size(value) > 0
+    elif isinstance(field.dataType, StringType):
+        filled = value.rlike(r"[^ \t\r\n]")
+    elif isinstance(field.dataType, StructType):
+        filled = reduce(or_, [value[name].isNotNull() for name in field.dataType.names], F.lit(False))
+    else:
+        filled = value.isNotNull()
+    return F.coalesce(filled, F.lit(False))
+
+
+def field_completeness(df: DataFrame, table_name: str, load: str = "batch_date") -> DataFrame:
+    """Profile every field of every load against the load before.
+
+    One row per ``load`` and other top-level field: ``row_count``, ``filled``, ``share`` and
+    ``previous_share`` (that of the table's next earlier load, NULL for the first).  All
+    fields are counted in one pass; only these counts, a row per load and field, are
+    compared afterwards.
+    """
+    fields = [f for f in df.schema if f.name != load]
+    counts = df.groupBy(load).agg(F.count(F.lit(1)).alias("row_count"), F.array(*(
+        F.struct(F.lit(f.name).alias("column_name"), F.count_if(holds_value(f)).alias("filled")) for f in fields)).alias("fields"))
+    shares = (counts.select(load, "row_count", F.inline("fields"))
+              .withColumn("share", F.col("filled") / F.col("row_count")))
+    before = F.lag("share").over(Window.partitionBy("column_name").orderBy(load))
+    return shares.select(F.lit(table_name).alias("table_name"), load, "column_name", "row_count", "filled", "share",
+                         before.alias("previous_share"))

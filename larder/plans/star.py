@@ -289,9 +289,8 @@ def registry_coverage(listings: DataFrame, registry: DataFrame) -> DataFrame:
     covered when the merge would find a registry record for it (exact string
     match), so this measures how much the merge can enrich.
     """
-    covered = listings.join(registry.select("ean").filter(F.col("ean").isNotNull()), "ean", "left_semi")
-    flagged = listings.select(F.col("store.code").alias("store_code"), "ean").join(
-        covered.select("ean", F.lit(True).alias("_covered")), "ean", "left")
+    known = registry.where("ean is not null").select("ean", F.lit(True).alias("_covered"))
+    flagged = listings.select(F.col("store.code").alias("store_code"), "ean").join(known, "ean", "left")
     return flagged.groupBy("store_code").agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("_covered").isNotNull()).alias("with_registry")).withColumn(

@@ -20,7 +20,7 @@ from larder.functions import nested as nested_fns
 from larder.functions import text as text_fns
 from larder.operators import quality
 from larder.operators import relational as rel
-from larder.plans import jobs, refresh, star, upsert
+from larder.plans import allergens, history, jobs, refresh, star, upsert
 from larder.plans import publish as pub
 from larder.session import new_work_dir
 from larder.sources import feeds, landing
@@ -289,9 +289,12 @@ def one_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_sample(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most recently updated raw listings, ranked."""
-    raw = _raw(spark, root, "raw_listings").select("id", "ean", "name", "updated_at")
-    order = [F.col("updated_at").desc_nulls_last(), F.col("id").desc_nulls_last(),
-             F.col("ean").asc_nulls_first(), F.col("name").asc_nulls_first()]
+    raw = _raw(spark, root, "raw_listings")
+    # Whole rows settle ties, but only those as new as the last of the sample are read whole.
+    times = [r[0] for r in raw.select("updated_at").orderBy(F.col("updated_at").desc_nulls_last()).limit(100).collect()]
+    if len(times) == 100 and times[-1] is not None:
+        raw = raw.where(F.col("updated_at") >= F.lit(times[-1]))
+    order = [F.col("updated_at").desc_nulls_last(), F.col("id").desc_nulls_last(), *(F.col(c).asc_nulls_first() for c in raw.columns)]
     return rel.newest_sample(raw, order, 100).select(
         F.col("rank").cast("int").alias("rank"), "id", "ean", "name", "updated_at")
 
@@ -590,10 +593,10 @@ def materialize(spark: SparkSession, root: str) -> DataFrame:
 def keyed_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Registry records for every distinct listing barcode read as an integer.
 
-    Keys without a record are published beside it as the table ``misses``.
+    Keys without a record become the session's table ``lookup_misses``.
     """
     keys = rel.distinct_keys(_raw(spark, root, "raw_listings"), "ean")
-    pub.publish(refresh.lookup_misses(keys, _raw(spark, root, "raw_registry")), new_work_dir(spark, "keyed_lookup"), "misses")
+    materialize_table(refresh.lookup_misses(keys, _raw(spark, root, "raw_registry")), new_work_dir(spark, "keyed_lookup"), "lookup_misses")
     return refresh.keyed_lookup(keys, _raw(spark, root, "raw_registry")).select(
         "gtin_key", "gtin", "produktnavn", "firmaNavn", "gln", "epdNr", "sistEndret", "mengde",
         "mengdeType")
@@ -636,6 +639,29 @@ def initial_load(spark: SparkSession, root: str) -> DataFrame:
     return out["report"]
 
 
+# -- reports over time and across sources ---------------------------------------------------
+
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each listing's recipe, name and pack size stayed the same."""
+    return history.listing_history(_raw(spark, root, "raw_listings"))
+
+
+def monthly_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Price inflation per retail chain and month, products compared with themselves."""
+    return history.monthly_price_change(_raw(spark, root, "raw_listings"))
+
+
+def field_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How often each field of each raw load is filled, next to the load before."""
+    return rel.union_batches(*(quality.field_completeness(_raw(spark, root, name), name)
+                               for name in ("raw_listings", "raw_registry", "raw_stores")))
+
+
+def allergen_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allergens that one source declares for a product and the other rules out."""
+    return allergens.allergen_conflicts(_raw(spark, root, "raw_listings"), _raw(spark, root, "raw_registry"))
+
+
 # -- reports added on top of the pipeline ------------------------------------------------
 
 def latest_stores(spark: SparkSession, root: str) -> DataFrame:

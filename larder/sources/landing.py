@@ -8,9 +8,9 @@ builds it from files, and every later step is a distributed transformation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -71,12 +71,16 @@ def number_lines(raw: DataFrame) -> DataFrame:
 # -- names, discovery and routing --------------------------------------------------------
 
 def object_name(path: Column | str = "path", extension: str = ".ndjson") -> Column:
-    """The name an object is known by: its own file name, or for a part file
-    inside a directory named ``*.ndjson``, that directory's name."""
+    """The name an object is known by: its own file name if that has the extension, else
+    that of the nearest directory above it that does, at any depth; without one, its own."""
     p = F.col(path) if isinstance(path, str) else path
     base = F.regexp_extract(p, r"([^/]*)$", 1)
-    parent = F.regexp_extract(p, r"([^/]+)/[^/]*$", 1)
-    return F.when(~base.endswith(extension) & parent.endswith(extension), parent).otherwise(base)
+    return F.when(base.endswith(extension), base).otherwise(F.coalesce(F.nullif(directory_name(p, extension), F.lit("")), base))
+
+
+def directory_name(path: Column | str = "path", extension: str = ".ndjson") -> Column:
+    """The nearest directory above an object whose name has the extension, or ''."""
+    return F.regexp_extract(path, rf"(?s)^(?:.*/)?([^/]*{re.escape(extension)})/", 1)
 
 
 def objects(lines: DataFrame) -> DataFrame:
@@ -98,9 +102,7 @@ def selected_for(stamp: str, separator: str = "", path: str = "path") -> Column:
     """True for objects of the batch ``stamp``: the object's own name, or for a
     part file its directory's name, ends in ``<separator><stamp>.ndjson``."""
     suffix = f"{separator}{stamp}.ndjson"
-    base = F.regexp_extract(path, r"([^/]*)$", 1)
-    parent = F.regexp_extract(path, r"([^/]+)/[^/]*$", 1)
-    return base.endswith(suffix) | parent.endswith(suffix)
+    return F.regexp_extract(path, r"([^/]*)$", 1).endswith(suffix) | directory_name(path).endswith(suffix)
 
 
 def route_kind(path: Column | str = "path") -> Column:
