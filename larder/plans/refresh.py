@@ -149,3 +149,33 @@ def initial_load(spark: SparkSession, product_pages: DataFrame, store_pages: Dat
     _land_records(_feed_records(stores), landing_root, STORE_TABLE, stamp)
     misses = _look_up(spark, landing_root, stamp, registry)
     return {"misses": misses, **_load_and_rebuild(spark, "first", landing_root, batch_date, raw_root, f"{root}/star")}
+
+
+def registry_refresh(spark: SparkSession, raw_listings: DataFrame, registry: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Look up every listing batch in the registry, land the records and load them back.
+
+    One join serves all batches.  The records that a batch finds land together as
+    ``<root>/landing/vda_product_data_<yyyyMMdd>.ndjson`` and are loaded from there, under
+    the strict rules, into ``<root>/raw/raw_registry`` with the batch's date; running it
+    again replaces those parts.  A batch that finds nothing lands nothing.
+
+    Returns ``lookups`` (``batch_date``, ``gtin_key`` and ``records`` found, 0 included),
+    ``status`` of each landed object, and ``loaded``, the rows appended.
+    """
+    from larder.functions.text import integer_key
+    keys = raw_listings.select("batch_date", integer_key("ean").alias("gtin_key")).dropna().distinct()
+    found_path, landing_root, raw_root = f"{root}/found", f"{root}/landing", f"{root}/raw"
+    (keyed_lookup(keys, registry.drop("batch_date")).withColumn("found_by", F.col("batch_date"))
+     .write.mode("overwrite").partitionBy("found_by").parquet(found_path))
+    found = spark.read.parquet(found_path)
+    for date, in found.select("found_by").distinct().orderBy("found_by").collect():
+        records = found.where(F.col("found_by") == F.lit(date)).drop("found_by", "batch_date", "gtin_key")
+        _land_rows(records, landing_root, REGISTRY_TABLE, date.strftime("%Y%m%d"))
+    lines = landing.read_lines(landing.read_landed_batch(spark, landing_root, "*"))
+    status = landing.check_objects(lines, ["registry"]).checkpoint()
+    stamp = F.regexp_extract("path", r"_([0-9]{8})\.ndjson/", 1)
+    loaded = landing.accepted_records(lines, status, "registry", keep=("path",)).withColumn("batch_date", F.to_date(stamp, "yyyyMMdd"))
+    landing.append_raw(loaded.drop("path"), f"{raw_root}/{schemas.RAW_TABLES['registry']}", replace=True)
+    counts = found.groupBy("batch_date", "gtin_key").agg(F.count(F.lit(1)).alias("records"))
+    lookups = keys.join(counts, ["batch_date", "gtin_key"], "left").fillna(0, ["records"])
+    return {"lookups": lookups, "status": status, "loaded": raw_table(spark, raw_root, "registry")}

@@ -20,7 +20,7 @@ from larder.functions import nested as nested_fns
 from larder.functions import text as text_fns
 from larder.operators import quality
 from larder.operators import relational as rel
-from larder.plans import allergens, history, jobs, refresh, star, upsert
+from larder.plans import allergens, history, incremental, jobs, refresh, star, upsert
 from larder.plans import publish as pub
 from larder.session import new_work_dir
 from larder.sources import feeds, landing
@@ -639,6 +639,18 @@ def initial_load(spark: SparkSession, root: str) -> DataFrame:
     return out["report"]
 
 
+def registry_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Registry records found per listing batch and lookup key, landed and loaded back."""
+    return refresh.registry_refresh(spark, _raw(spark, root, "raw_listings"), _raw(spark, root, "raw_registry"),
+                                    new_work_dir(spark, "registry_refresh"))["lookups"]
+
+
+def incremental_star(spark: SparkSession, root: str) -> DataFrame:
+    """The products that each weekly batch added or changed while it was carried into the star."""
+    return incremental.apply_batches(spark, _raw(spark, root, "raw_listings"), _raw(spark, root, "raw_registry"),
+                                     new_work_dir(spark, "incremental_star"))
+
+
 # -- reports over time and across sources ---------------------------------------------------
 
 def listing_history(spark: SparkSession, root: str) -> DataFrame:

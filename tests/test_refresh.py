@@ -97,3 +97,16 @@ def test_initial_load_keeps_store_pages_without_a_chain(spark, tmp_path):
     registry = spark.createDataFrame([], "gtin string, batch_date date")
     refresh.initial_load(spark, spark.createDataFrame([], schema), stores, chains, registry, str(tmp_path), dt.datetime(2024, 3, 24))
     assert sorted(r.id for r in refresh.raw_table(spark, str(tmp_path / "raw"), "stores").collect()) == [1, 2]
+
+
+def test_registry_refresh_lands_and_loads_what_it_finds(spark, data_root, tmp_path):
+    from larder.plans import refresh
+    tables = [spark.read.parquet(f"{data_root}/odd/{name}.parquet") for name in ("raw_listings", "raw_registry")]
+    for _ in range(2):  # a second run replaces what the first loaded
+        out = refresh.registry_refresh(spark, *tables, str(tmp_path))
+    found = {r.batch_date: r.records for r in out["lookups"].groupBy("batch_date").agg({"records": "sum"})
+             .withColumnRenamed("sum(records)", "records").collect() if r.records}
+    assert found and {r.batch_date: r["count"] for r in out["loaded"].groupBy("batch_date").count().collect()} == found
+    assert {r.status for r in out["status"].collect()} == {"loaded"}
+    stamps = {p.name for p in (tmp_path / "landing").iterdir()}
+    assert stamps == {f"vda_product_data_{d:%Y%m%d}.ndjson" for d in found}
