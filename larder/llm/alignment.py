@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from larder.llm.frames import stored, table, text_slices, with_group_columns
+from larder.llm.frames import byte_letters, stored, table, text_slices, with_group_columns
 from larder.llm.pieces import SPACE, default_model
 
 BROADCAST_PAIRS = 200_000
@@ -36,16 +36,6 @@ PAIR_TYPE = pa.struct([("pair", pa.int64()), ("times", pa.int64())])
 ALIGNED_SCHEMA = ("text_key binary, copies long, " + ", ".join(f"{name} long" for name in MEASURES)
                   + ", groups_sha256 string, pairs array<struct<pair: long, times: long>>")
 
-def byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for.
-
-    Printable bytes stand for themselves, all others take the letters from U+0100 on.
-    """
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    moved = [x for x in range(256) if x not in printable]
-    return {chr(x): x for x in printable} | {chr(256 + k): x for k, x in enumerate(moved)}
-
-
 def _runs(sizes: np.ndarray) -> np.ndarray:
     """The place within its run of every element of runs of the given sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.session import new_work_dir
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1000
 
 
 def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -48,9 +51,39 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for.
+
+    Printable bytes stand for themselves, all others take the letters from U+0100 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    moved = [x for x in range(256) if x not in printable]
+    return {chr(x): x for x in printable} | {chr(256 + k): x for k, x in enumerate(moved)}
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine.
+
+    Python workers serve task after task, and allocators keep what was freed, so without
+    this a worker holds the most that any of its tasks ever took.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches into slices of about ``limit`` text bytes.
+                limit: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut record batches into slices of about ``limit`` text bytes and at most ``most_rows`` rows.
 
     Yields each slice with its texts as one byte buffer and the offsets of the
     rows in it (one more than rows).  NULL texts are empty.  A text longer than
@@ -66,7 +99,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         first = 0
         while first < len(texts):
             last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-            last = min(max(last, first + 1), len(texts))
+            last = min(max(last, first + 1), first + most_rows, len(texts))
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+    release_memory()

@@ -9,86 +9,68 @@ the bound over the whole corpus is reached or the exchange no longer helps.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm.frames import stored, table, text_slices
+from larder.llm.frames import byte_letters, stored, table, text_slices
 
 SEQUENCE_TOKENS = 4096
 SEPARATOR = 1
 PIECES_PER_PARTITION = 200_000
-CACHED_WORDS = 250_000
-CACHED_LENGTH = 48
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class WordTokenizer:
-    """A tokenizer whose tokens never cross white space, run once per distinct word."""
+    """A byte-level tokenizer that ignores case and white space and marks the ends of words.
 
-    words = re.compile(r"[^ \n\r\t]+").findall
+    Plain Latin text is lowered, split and merged with a zero byte as the mark.  Words with
+    other characters, and those that could hold a special token, take the given tokenizer,
+    which normalises them first.  No token crosses a space, tab or line break.
+    """
+
+    plain = r"\t\n\r -~À-ÖØ-öø-ÿ"
+    split = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t\n\r0-9a-zß-öø-ÿ]+").findall
+    is_plain = re.compile(f"[{plain}]*").fullmatch
+    other_words = re.compile(rf"([^ \t\n\r]*(?:[^{plain}]|<\|)[^ \t\n\r]*)").split
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.cache: dict[str, bytes] = {}
-        self.tokenize = self.tokenizer.model.tokenize
-        # The merge model spells every byte as one printable character: control, blank and some other
-        # bytes take the characters from U+0100 on, in order.
-        moved = [x for x in range(256) if not (33 <= x <= 126 or 161 <= x <= 172 or 174 <= x <= 255)]
-        self.byte_letters = {x: 256 + k for k, x in enumerate(moved)}
-
-    def _learn(self, words: list[str]) -> None:
-        """Cache the ids of new words.
-
-        A run of letters is one unit whatever follows it, and case is ignored.  So a word of
-        Latin letters with closing marks goes straight to the merge model, without case
-        folding and splitting by patterns; all other words take the whole tokenizer.
-        """
-        known, other = self.cache, []
-        for word in words:
-            stem = word.rstrip(".,")
-            if stem.isalpha() and (lower := stem.lower()).isascii() | (max(lower) <= "ÿ"):
-                ids = known.get(lower)
-                if ids is None:
-                    spelt = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.byte_letters)
-                    ids = known[lower] = b"".join([x.id.to_bytes(4, "little") for x in self.tokenize(spelt)])
-                if len(stem) == len(word):
-                    known[word] = ids
-                    continue
-                marks = word[len(stem):]
-                if marks not in known:
-                    known[marks] = self._whole([marks])[0]
-                known[word] = ids + known[marks]
-            else:
-                other.append(word)
-        known.update(zip(other, self._whole(other), strict=True))
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.whole = Tokenizer.from_str(definition)
+        letters = byte_letters()
+        vocabulary = json.loads(definition)["model"]["vocab"]
+        # Ids follow the order of merges, so they serve as ranks.
+        ranks = {bytes(map(letters.__getitem__, token.removesuffix("</w>"))) + b"\0" * token.endswith("</w>"): number
+                 for token, number in vocabulary.items() if not token.startswith("<|")}
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+
+    def _merged(self, text: str) -> bytes:
+        words = self.split(text.lower())
+        return self.merge("\0".join(words) + "\0", disallowed_special=()).tobytes() if words else b""
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        known, split = self.cache, [self.words(text) for text in texts]
-        missing = list(set(chain.from_iterable(split)).difference(known))
-        self._learn(missing)
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
-        for word in missing:
-            if len(word) > CACHED_LENGTH:
-                del known[word]
+        for text in texts:
+            if self.is_plain(text) and "<|" not in text:
+                yield self._merged(text)
+                continue
+            plain, *rest = self.other_words(text)
+            out = [self._merged(plain)]
+            if rest:
+                others = self.whole.encode_batch_fast(rest[::2], add_special_tokens=False)
+                for other, plain in zip(others, rest[1::2], strict=True):
+                    out += np.array(other.ids, "<u4").tobytes(), self._merged(plain)
+            yield b"".join(out)
 
 
 @lru_cache(maxsize=2)

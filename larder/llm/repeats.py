@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.frames import broadcast_if_small, stored, table, text_slices
+from larder.llm.frames import broadcast_if_small, free_name, stored, table, text_slices
 from larder.llm.near_text import mixed
 
 STRING = 100
@@ -285,11 +285,11 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def without_repeats(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Column, Column]:
     """``docs`` with a column of found spans, and expressions for the kept bytes and the number of cuts.
 
-    All rows and columns stay; the added column is called ``repeated_spans_found``.
+    All rows and columns stay; the added column comes last.
     """
-    name = "repeated_spans_found"
-    spans = repeated_spans(spark, docs).select(F.col("doc_id").alias("spans_doc_id"), F.col("spans").alias(name))
-    joined = docs.join(spans, docs["doc_id"] == F.col("spans_doc_id"), "left").drop("spans_doc_id")
+    name, other_id = free_name(docs, "repeated_spans_found"), free_name(docs, "spans_doc_id")
+    spans = repeated_spans(spark, docs).select(F.col("doc_id").alias(other_id), F.col("spans").alias(name))
+    joined = docs.join(spans, docs["doc_id"] == F.col(other_id), "left").drop(other_id)
     cut = F.when(F.col(name).isNotNull(), F.arrow_udf(_cut, "struct<kept:binary,n_spans:long>")(F.coalesce("text", F.lit("")), F.coalesce(name, F.array())))
     return joined, F.coalesce(cut["kept"], F.coalesce("text", F.lit("")).cast("binary")), F.coalesce(cut["n_spans"], F.lit(0))
 
@@ -302,9 +302,9 @@ def texts_without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     joined, kept, n_spans = without_repeats(spark, docs)
     whole = F.arrow_udf(lambda x: pa.array([y.decode("utf-8", "ignore") for y in x.to_pylist()], pa.string()), "string")
-    rows = joined.withColumns({
-        "repeats_cut": n_spans, "text": F.when(F.col("repeated_spans_found").isNotNull(), whole(kept)).otherwise(F.col("text"))})
-    rows = rows.where((F.col("repeats_cut") == 0) | (F.trim("text") != "")).drop("repeats_cut", "repeated_spans_found")
+    found, cuts = joined.columns[-1], free_name(joined, "repeats_cut")
+    rows = joined.withColumns({cuts: n_spans, "text": F.when(F.col(found).isNotNull(), whole(kept)).otherwise(F.col("text"))})
+    rows = rows.where((F.col(cuts) == 0) | (F.trim("text") != "")).drop(cuts, found)
     return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
