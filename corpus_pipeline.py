@@ -14,7 +14,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.frames import stored, table
+from larder.llm.frames import free_name, stored, table
 from larder.llm.language import UNDETERMINED, has_letter, learn, predicted
 from larder.llm.near_text import near_groups
 from larder.llm.packing import pack_documents
@@ -25,12 +25,6 @@ from larder.llm.repeats import texts_without_repeats
 MIN_LANGUAGE_SCORE = 0.3
 
 
-def with_small_batches(spark: SparkSession) -> SparkSession:
-    """Let Python workers get whole texts a thousand at a time, which bounds their memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    return spark
-
-
 def by_row(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
     """Let a stage that decides by ``doc_id`` decide on each row, also where ids repeat or are NULL.
 
@@ -42,10 +36,11 @@ def by_row(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callab
         if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
             return stage(spark, docs, sf_dir)
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+        given = free_name(docs, "given_doc_id")
         rows = (docs.repartitionByRange(*order).sortWithinPartitions(*order)
-                .withColumns({"given_doc_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+                .withColumns({given: F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
         found = stage(spark, stored(spark, rows, "numbered"), sf_dir)
-        return found.withColumn("doc_id", F.col("given_doc_id")).select(*docs.columns)
+        return found.withColumn("doc_id", F.col(given)).select(*docs.columns)
 
     return run
 
@@ -56,39 +51,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Without any labels to learn from, every text with a letter stays.
     """
-    with_small_batches(spark)
     model = learn(docs)
     if model is None:
         return docs.where(has_letter(F.col("text")))
-    found = predicted(F.col("text"), model)
-    return (docs.withColumn("language_found", found)
-            .where((F.col("language_found.lang_pred") != UNDETERMINED) & (F.col("language_found.score") >= MIN_LANGUAGE_SCORE))
-            .drop("language_found"))
+    found = free_name(docs, "language_found")
+    return (docs.withColumn(found, predicted(F.col("text"), model))
+            .where((F.col(found)["lang_pred"] != UNDETERMINED) & (F.col(found)["score"] >= MIN_LANGUAGE_SCORE))
+            .drop(found))
 
 
 @by_row
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop very short and repetitive texts and outliers of their language and source."""
-    rejected = judge_documents(with_small_batches(spark), docs).where("not kept").select("doc_id")
+    rejected = judge_documents(spark, docs).where("not kept").select("doc_id")
     return docs.join(stored(spark, rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 @by_row
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five words, 80 %)."""
-    rejected = near_groups(with_small_batches(spark), docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
+    rejected = near_groups(spark, docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
     return docs.join(stored(spark, rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 @by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes and more that occur earlier in the corpus."""
-    return texts_without_repeats(with_small_batches(spark), docs).select(*docs.columns)
+    return texts_without_repeats(spark, docs).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 4096."""
-    return pack_documents(with_small_batches(spark), docs)
+    return pack_documents(spark, docs)
 
 
 STAGES = [
