@@ -103,21 +103,32 @@ def collect_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str)
     return df.groupBy(*keys).agg(F.array_sort(F.collect_set(value)).alias(name))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that stand for a whole row: equal rows, nested values and NULLs included, have equal digests.
+
+    A shuffle by it moves 16 bytes a row, however wide the rows are.
+    """
+    text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    # Zeros are equal whatever their sign.
+    signless = F.when(text.contains(":-0.0"), F.regexp_replace(text, r'(?<!\\)":-0\.0(?=[,}])', '":0.0')).otherwise(text)
+    return F.unhex(F.md5(signless))
+
+
 def count_rows(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Rows and distinct rows per group.
 
-    Whole rows are first counted per distinct value (combined map-side, so
-    repeated copies collapse early); the group totals come from that.
+    Rows are first counted per digest (combined map-side, so repeated copies
+    collapse early); the group totals come from that.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = df.select(*group_cols, row_digest(df).alias("_row")).groupBy(*group_cols, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.groupBy(*group_cols).agg(F.sum("_copies").alias("records"),
                                             F.count(F.lit(1)).alias("distinct_records"))
 
 
-def duplicate_rows(df: DataFrame, copies_name: str = "copies") -> DataFrame:
-    """Each whole row that occurs more than once, with its number of copies."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_name))
-            .filter(F.col(copies_name) > 1))
+def duplicate_rows(df: DataFrame, columns: Sequence[str], copies_name: str = "copies") -> DataFrame:
+    """``columns`` of each whole row that occurs more than once, with its number of copies."""
+    return (df.select(*columns, row_digest(df).alias("_row")).groupBy(*columns, "_row")
+            .agg(F.count(F.lit(1)).alias(copies_name)).filter(F.col(copies_name) > 1).drop("_row"))
 
 
 # -- windows -------------------------------------------------------------------

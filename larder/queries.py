@@ -300,14 +300,11 @@ def newest_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The raw listing batches as separate inputs, unioned back by column name.
+    """The rows of all raw listing batches together, duplicates and NULLs kept.
 
-    Each batch is the table filtered on its ``batch_date`` partition value; the
-    batch dates come from a distributed distinct and only they reach the driver.
+    The batches are parts of one table, so their union is one scan of it, however many there are.
     """
-    raw = _raw(spark, root, "raw_listings").select("id", "ean", "updated_at", "batch_date")
-    dates = [r[0] for r in raw.select("batch_date").distinct().orderBy("batch_date").collect()]
-    return rel.union_batches(*[raw.filter(F.col("batch_date") == d) for d in dates])
+    return _raw(spark, root, "raw_listings").select("id", "ean", "updated_at", "batch_date")
 
 
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -322,8 +319,7 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Raw listing rows stored more than once, with their number of copies."""
-    return rel.duplicate_rows(_raw(spark, root, "raw_listings")).select(
-        "id", "ean", "updated_at", "batch_date", "copies")
+    return rel.duplicate_rows(_raw(spark, root, "raw_listings"), ["id", "ean", "updated_at", "batch_date"])
 
 
 # -- scalar functions over whole tables ----------------------------------------------

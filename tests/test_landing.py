@@ -3,14 +3,16 @@
 Every record and object name below is made up for the tests.
 """
 
+import datetime as dt
 import json
 import os
 
 from pyspark.sql import functions as F
 
-from larder import schemas
+from larder import queries, schemas
 from larder.plans import jobs
 from larder.sources import landing
+from tests import builders
 
 GOOD = json.dumps({"id": 1, "ean": "7000000000001", "name": "Test æøå", "weight": "2.5",
                    "nutrition": [{"display_name": "Fat", "amount": "1.5", "unit": "g"}],
@@ -108,6 +110,41 @@ def test_bulk_load_file_is_all_or_nothing(spark, tmp_path):
     assert spark.read.parquet(table).count() == 3
 
 
+def test_bulk_load_of_listed_lines_is_all_or_nothing(spark, tmp_path):
+    lines = _lines(spark, {"in/a_20240103.ndjson": [GOOD, "", GOOD], "in/b_20240103.ndjson": [GOOD, "nope"], "in/c_20240103.ndjson": [""]})
+    table = str(tmp_path / "raw_listings")
+    assert jobs.bulk_load(lines, "in/b_20240103.ndjson", "listings", table, "2024-01-03") == ("failed", 0)
+    assert not os.path.exists(table)
+    assert jobs.bulk_load(lines, "in/a_20240103.ndjson", "listings", table, "2024-01-03") == ("loaded", 2)
+    assert jobs.bulk_load(lines, "in/c_20240103.ndjson", "listings", table, "2024-01-03") == ("loaded", 0)
+    assert [(r.id, r.ean, str(r.batch_date)) for r in spark.read.parquet(table).collect()] == [(1, "7000000000001", "2024-01-03")] * 2
+
+
+def test_land_batch_writes_every_record_under_the_cutoff_date(spark, tmp_path):
+    records = [{"id": 1, "ean": "70"}, {"id": 1, "ean": "70"}, {"id": None, "name": "Bær"}]
+    run = dt.datetime(2024, 3, 2, 0, 30, tzinfo=dt.timezone(dt.timedelta(hours=1)))  # still the first of March in UTC
+    batch = builders.listings(spark, records).drop("batch_date")
+    assert jobs.land_batch(batch.limit(0), str(tmp_path), "items", run) == (f"{tmp_path}/items_20240225.ndjson", "20240225", 0)
+    assert not list(tmp_path.iterdir())
+    path, stamp, count = jobs.land_batch(batch, str(tmp_path), "items", run)
+    assert (path, stamp, count) == (f"{tmp_path}/items_20240225.ndjson", "20240225", 3)
+    landed = [json.loads(line) for part in (tmp_path / "items_20240225.ndjson").glob("part-*")
+              for line in part.read_text(encoding="utf-8").splitlines()]
+    assert sorted(((r["id"], r["ean"], r["name"]) for r in landed), key=repr) == [(1, "70", None), (1, "70", None), (None, None, "Bær")]
+
+
+def test_lookup_keys_come_from_accepted_listings_of_the_date(spark, tmp_path):
+    base = queries.LANDING_PREFIX
+    barcodes = lambda *values: [json.dumps({"ean": x}) for x in values]
+    lines = _lines(spark, {
+        base + "kassal_product_data_20240207.ndjson": barcodes("0012", "12", "", None, "x1", "7038010000010"),
+        base + "more/kassal_product_data_20240207.ndjson": barcodes("13") + ["nope"],  # rejected whole
+        base + "kassal_product_data_20240208.ndjson": barcodes("14"),
+        base + "vda_product_data_20240207.ndjson": [json.dumps({"gtin": "15"})]})
+    lines.write.parquet(str(tmp_path / "landed_lines.parquet"))
+    assert sorted(r.gtin_key for r in queries.landed_lookup_keys(spark, str(tmp_path)).collect()) == [12, 7038010000010]
+
+
 def test_csv_uploads_at_any_depth(spark, tmp_path):
     # Vendor names and location numbers made up for the test.
     deep = tmp_path / "uploads" / "2024" / "03"
