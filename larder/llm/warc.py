@@ -14,9 +14,10 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import stored, table
@@ -25,10 +26,11 @@ from larder.session import new_work_dir
 #: Equal payloads below this size are stored again instead of referring to the first.
 MIN_REVISIT_BYTES = 100
 SHARD_BYTES = 1 << 30
-LEAST_SHARDS = 24
+#: A task writes one shard.  Beyond these numbers shards get smaller or larger than asked.
+LEAST_SHARDS, MOST_SHARDS = 24, 8192
 FILE_BYTES = 1 << 30
 COMPRESSION = 6
-ID_BUCKETS = 4096
+STRETCH_BITS = 15
 
 MANIFEST_SCHEMA = "name string, temporary string, records long, bytes long, sha256 string"
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -89,13 +91,34 @@ def _payloads(pages: DataFrame) -> DataFrame:
                         F.sha2(payload, 256).alias("payload_digest"))
 
 
-def _shards(keys: DataFrame, shard_bytes: int) -> DataFrame:
-    """``bucket`` (of :func:`_bucket`) to ``shard``: stretches of ids with about equal bytes."""
-    sizes = keys.groupBy("bucket").agg(F.sum(F.col("payload_bytes") + 1).alias("bytes"))
-    order = Window.orderBy("bucket")  # at most ID_BUCKETS rows
-    running = sizes.withColumn("until", F.sum("bytes").over(order)).withColumn("all", F.sum("bytes").over(Window.partitionBy()))
-    count = F.greatest(F.lit(LEAST_SHARDS), F.ceil(F.col("all") / shard_bytes))
-    return running.select("bucket", F.floor((F.col("until") - 1) * count / F.col("all")).cast("int").alias("shard"))
+def shard_starts(keys: DataFrame, shard_bytes: int) -> list[int]:
+    """The first ``place`` of every shard but the first; shards hold about equal bytes.
+
+    Sums over stretches of the places are looked into again where they are heavy, so one
+    far outlying place doesn't gather all others in a shard.  Rows of one place stay together.
+    """
+    size = F.sum(F.col("payload_bytes") + 1)
+    low, high, total = keys.agg(F.min("place"), F.max("place"), size).first()
+    if total is None:
+        return []
+    count = min(MOST_SHARDS, max(LEAST_SHARDS, -(-total // shard_bytes)))
+    bits, wanted, stretches = ((high - low) >> STRETCH_BITS).bit_length(), F.lit(True), {}
+    while True:
+        stretch = F.shiftright("place", bits)
+        sizes = dict(keys.where(wanted).groupBy(stretch).agg(size).collect())  # about 2 ** STRETCH_BITS rows
+        heavy = {k for k, held in sizes.items() if bits and 2 * held * count > total}
+        stretches |= {k << bits: held for k, held in sizes.items() if k not in heavy}
+        if not heavy:
+            break
+        wanted = stretch.isin(sorted(heavy))
+        bits = max(0, bits - max(1, STRETCH_BITS - len(heavy).bit_length()))
+    starts, shard, before = [], 0, 0
+    for place in sorted(stretches):
+        if before * count // total > shard:
+            starts.append(place)
+            shard = before * count // total
+        before += stretches[place]
+    return starts
 
 
 def write_archives(spark: SparkSession, pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
@@ -109,18 +132,21 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, date: str
     """
     rows = _payloads(pages)
     keys = stored(spark, rows.select("page_id", "payload_bytes", "payload_digest"), "payloads")
-    low, high = keys.agg(F.min("page_id"), F.max("page_id")).first()
-    bucket = F.coalesce(F.floor((F.col("page_id") - (low or 0)) * F.lit(ID_BUCKETS - 1.0) / max((high or 0) - (low or 0), 1)),
-                        F.lit(0)).cast("int")
+    place = F.coalesce("page_id", F.xxhash64("payload_digest"))  # pages without an id are spread by their content
+    starts = np.array(shard_starts(keys.withColumn("place", place), shard_bytes), np.int64)
+
+    @F.arrow_udf("int")
+    def shard_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, places.to_numpy(zero_copy_only=False), "right").astype(np.int32))
+
     first = (keys.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     revisits = F.col("page_id") > F.col("first")
     rows = rows.join(stored(spark, first, "originals"), "payload_digest", "left")
     rows = (rows.withColumn("refers_to", F.when(revisits, F.col("first")))
             .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
-            .withColumn("bucket", bucket)
-            .join(F.broadcast(_shards(keys.withColumn("bucket", bucket), shard_bytes)), "bucket")
-            .repartitionByRange("shard").sortWithinPartitions("shard", "page_id", "url", "payload_digest"))
+            .withColumn("shard", shard_of(place))
+            .repartitionById(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "payload_digest"))
     run_folder = f"{folder}/_temporary-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

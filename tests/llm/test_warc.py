@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyarrow import fs
 
-from larder.llm.warc import archived_pages, read_archives, write_archives
+from larder.llm.warc import archived_pages, read_archives, shard_starts, write_archives
 from larder.session import new_work_dir
 
 
@@ -69,3 +69,20 @@ def test_no_pages(spark):
     folder = new_work_dir(spark, "test-archives")
     assert write_archives(spark, pages_with_copies(spark).limit(0), folder).count() == 0
     assert read_archives(spark, folder).count() == 0
+
+
+def test_shards_of_200_terabytes_with_an_outlying_id(spark):
+    # Sizes alone are made up: 40,000 pages of 5 GB, and one small page far away.
+    keys = spark.range(40_000).selectExpr("id as place", "5000000000 as payload_bytes")
+    far = spark.createDataFrame([(-2 ** 62, 9), (2 ** 63 - 1, 9)], keys.schema)
+    starts = shard_starts(keys.union(far), 1 << 30)
+    held = [b - a for a, b in zip(starts, starts[1:])]
+    assert len(starts) > 6000 and max(held[1:-1]) <= 8
+    assert shard_starts(keys.limit(0), 1 << 30) == []
+
+
+def test_many_pages_without_an_id_are_spread(spark, tmp_path):
+    pages = spark.range(400).selectExpr("nullif(id, id) as page_id", "'u' as url", "repeat(cast(id as string), 60) as html")
+    manifest = write_archives(spark, pages, (tmp_path / "out").as_uri())
+    assert manifest.count() > 12
+    assert read_archives(spark, (tmp_path / "out").as_uri()).where("page_id is null").count() == 400
