@@ -5,6 +5,10 @@ the logarithms scores the document.  A word's probability is that of its class,
 small network over the neighbouring classes, times its share of the class in the corpus.
 Frequent words are classes of their own; others are classed by their ending.
 
+Every distinct word of the corpus is counted into a stored table that grows with it.  Common
+words, of which there can only be so many, are looked up inside the tasks; the others are
+joined with that table.
+
 The network has to see each combination of two neighbours and a middle only once, with the
 number of times it occurs.  So the tasks count combinations over the whole corpus, and
 training time does not depend on its size.
@@ -17,29 +21,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.frames import table, text_slices
+from larder.llm.frames import stored, table, text_slices
 from larder.llm.near_text import word_hashes
 
 ENDINGS = 64
-CODES_PER_ENDING = 4096
-CODES = ENDINGS * CODES_PER_ENDING
 FREQUENT = 63
 #: Classes: frequent words, endings, and the edge of a text.
 CLASSES = FREQUENT + ENDINGS + 1
 EDGE = CLASSES - 1
 HIDDEN = 24
 STEPS = 150
+#: A word is common if it makes up at least this part of all words, so there are at most as many common words.
+COMMON_PART = 500_000
 
 
-def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code below :data:`CODES` for every word (its ending, then a hash), and words per text."""
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash and the ending (below :data:`ENDINGS`) of every word, and words per text."""
     hashes, ends, counts = word_hashes(data, offsets)
     last = data[ends - 1].astype(np.uint64) | np.uint64(32)
     ending = (last * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
-    return (ending * np.uint64(CODES_PER_ENDING) + hashes % np.uint64(CODES_PER_ENDING)).astype(np.int64), counts
+    return hashes.view(np.int64), ending.astype(np.int64), counts
 
 
 def neighbours(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -53,25 +58,17 @@ def neighbours(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (left[:len(classes)] * CLASSES + right[:len(classes)]) * CLASSES + classes
 
 
-def _counted(docs: DataFrame, size: int, indices) -> np.ndarray:
-    """Sum, over all documents, how often each index below ``size`` occurs."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each distinct ``word`` (hash) occurs as ``n``, with its ``ending``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for _, data, offsets in text_slices(batches, limit=1 << 20):
-            found, times = np.unique(indices(*word_codes(data, offsets)), return_counts=True)
-            total[found] += times
-        found = np.flatnonzero(total)
-        for first in range(0, len(found), 50_000):
-            part = found[first:first + 50_000]
-            yield pa.record_batch({"code": part, "n": total[part]})
+        for _, data, offsets in text_slices(batches, limit=4 << 20):
+            words, endings, _ = hashed_words(data, offsets)
+            found, first, times = np.unique(words, return_index=True, return_counts=True)
+            yield pa.record_batch({"word": found, "ending": endings[first], "n": times.astype(np.int64)})
 
-    counts = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    out = np.zeros(size, np.int64)
-    # At most ``size`` rows, whatever the corpus.
-    rows = counts.toArrow()
-    out[rows.column("code").to_numpy()] = rows.column("n").to_numpy()
-    return out
+    return (docs.select("text").mapInArrow(run, "word long, ending long, n long")
+            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
 
 
 def train(counts: np.ndarray, steps: int = STEPS) -> np.ndarray:
@@ -113,33 +110,81 @@ def train(counts: np.ndarray, steps: int = STEPS) -> np.ndarray:
     return log_probabilities(every // CLASSES, every % CLASSES)[1].reshape((CLASSES,) * 3)
 
 
+def _places(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands in the sorted ``known`` ones, and whether it is there at all."""
+    if not len(known):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return at, known[at] == words
+
+
+@dataclass
+class Vocabulary:
+    """What tasks know about words: common ones (sorted) with their counts, frequent ones with their classes.
+
+    A word seen n times has the share (n + 1) / ``sizes[class]`` of its class; one share is left
+    for words never seen.
+    """
+
+    common: np.ndarray
+    counts: np.ndarray
+    frequent: np.ndarray
+    sizes: np.ndarray
+
+    def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at, found = _places(words, self.frequent)
+        return np.where(found, at, endings + FREQUENT)
+
+
 @dataclass
 class WindowModel:
-    """The class of each word code, its share of the class, and the network's table (logarithms)."""
+    """The stored counts of all words, the vocabulary of the tasks, and the network's table (logarithms)."""
 
-    classes: np.ndarray
-    shares: np.ndarray
+    words: DataFrame
+    vocabulary: Vocabulary
     table: np.ndarray
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words and summed log-probability of each text of a buffer."""
-        codes, counts = word_codes(data, offsets)
-        logs = self.table.ravel()[neighbours(self.classes[codes], counts)] + self.shares[codes]
-        sums = np.append(0, np.cumsum(logs, dtype=np.float64))
-        ends = np.cumsum(counts)
-        return counts, sums[ends] - sums[ends - counts]
+
+def _vocabulary(words: DataFrame) -> Vocabulary:
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = words.where(F.col("n") * COMMON_PART >= total).orderBy("word").toArrow()
+    names, counts = (common.column(x).to_numpy().astype(np.int64) for x in ("word", "n"))
+    frequent = np.sort(names[np.argsort(-counts, kind="stable")[:FREQUENT]])
+    others = words.where(~F.col("word").isin(frequent.tolist())).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("size"))
+    sizes = np.ones(CLASSES)
+    for ending, size in others.collect():  # at most ENDINGS rows
+        sizes[FREQUENT + ending] += size
+    at, _ = _places(frequent, names)
+    sizes[:len(frequent)] = counts[at] + 1  # alone in its class
+    return Vocabulary(names, counts, frequent, sizes)
+
+
+def _combinations(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each (left, right, middle) combination of classes occurs in all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES ** 3, np.int64)
+        for _, data, offsets in text_slices(batches, limit=1 << 20):
+            words, endings, counts = hashed_words(data, offsets)
+            found, times = np.unique(neighbours(shared.value.classes(words, endings), counts), return_counts=True)
+            total[found] += times
+        found = np.flatnonzero(total)
+        for first in range(0, len(found), 50_000):
+            part = found[first:first + 50_000]
+            yield pa.record_batch({"code": part, "n": total[part]})
+
+    rows = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(CLASSES ** 3, np.int64)
+    out[rows.column("code").to_numpy()] = rows.column("n").to_numpy()
+    return out.reshape((CLASSES,) * 3)
 
 
 def learn(docs: DataFrame) -> WindowModel:
     """Count all words and neighbours of ``docs`` and train on the counts."""
-    words = _counted(docs, CODES, lambda codes, counts: codes)
-    classes = np.arange(CODES) // CODES_PER_ENDING + FREQUENT
-    frequent = np.argsort(-words, kind="stable")[:FREQUENT]
-    classes[frequent] = np.arange(FREQUENT)
-    known = words + 1.0  # unseen codes keep a chance
-    shares = np.log(known / np.bincount(classes, known, CLASSES)[classes]).astype(np.float32)
-    combinations = _counted(docs, CLASSES ** 3, lambda codes, counts: neighbours(classes[codes], counts))
-    return WindowModel(classes, shares, train(combinations.reshape((CLASSES,) * 3)))
+    words = stored(docs.sparkSession, count_words(docs), "words")
+    vocabulary = _vocabulary(words)
+    return WindowModel(words, vocabulary, train(_combinations(docs, vocabulary)))
 
 
 def score_documents(docs: DataFrame, model: WindowModel | None = None) -> DataFrame:
@@ -149,16 +194,36 @@ def score_documents(docs: DataFrame, model: WindowModel | None = None) -> DataFr
     likelihood of 1 (logarithm 0) and no mean.  Repeated rows are kept; other columns are
     ignored; an empty table gives an empty result.
     """
-    model = docs.sparkSession.sparkContext.broadcast(model or learn(docs))
+    spark = docs.sparkSession
+    model = model or learn(docs)
+    shared = spark.sparkContext.broadcast((model.vocabulary, model.table.ravel()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, logs = shared.value
+        known, sizes = np.log(vocabulary.counts + 1.0), np.log(vocabulary.sizes)
+        row = TaskContext.get().partitionId() << 40
         for rows, data, offsets in text_slices(batches, limit=1 << 20):
-            counts, sums = model.value.score(data, offsets)
-            yield pa.record_batch({"doc_id": rows.column("doc_id"), "n_words": counts.astype(np.int64), "log_likelihood": sums})
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
-            .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
+            words, endings, counts = hashed_words(data, offsets)
+            classes = vocabulary.classes(words, endings)
+            values = logs[neighbours(classes, counts)] - sizes[classes]
+            at, common = _places(words, vocabulary.common)
+            values[common] += known[at[common]]
+            ends = np.cumsum(counts)
+            sums, rare = np.append(0, np.cumsum(values)), np.append(0, np.cumsum(~common))
+            yield pa.record_batch({
+                "row": np.arange(row, row + len(counts)), "doc_id": rows.column("doc_id"), "n_words": counts.astype(np.int64),
+                "known": sums[ends] - sums[ends - counts],
+                "rare": pa.ListArray.from_arrays(np.append(0, rare[ends]).astype(np.int32), words[~common])})
+            row += len(counts)
+
+    # Stored, so that the numbers of the rows stay the same when a task runs again.
+    scored = stored(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                    .mapInArrow(run, "row long, doc_id long, n_words long, known double, rare array<long>"), "scored")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(model.words, "word")
+            .groupBy("row").agg(F.sum(F.log1p("n")).alias("more")))
+    value = F.col("known") + F.coalesce("more", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", value.alias("log_likelihood"), F.when(F.col("n_words") > 0, value / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
