@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
@@ -217,12 +217,8 @@ def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(several.select("bucket"), "bucket", "left_semi")
 
 
-def _common_shingles(sets: DataFrame) -> DataFrame:
-    """Per text how many of its shingles occur in other texts of ``sets`` too (none: no row).
-
-    ``popularity`` sums in how many texts each of them occurs; it is highest for the text that
-    a family of copies comes from.
-    """
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``shingle`` and ``n``, the number of texts of ``sets`` with it, where that is over one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,8 +229,35 @@ def _common_shingles(sets: DataFrame) -> DataFrame:
                                        "shingle": np.concatenate(values)})
 
     rows = sets.mapInArrow(run, "doc_id long, shingle long")
-    often = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    return rows.join(often, "shingle").groupBy("doc_id").agg(F.count("*").alias("common"), F.sum("n").alias("popularity"))
+    return rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+
+
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """Per text how many of its shingles occur in other texts of ``sets`` too (none: no row).
+
+    ``popularity`` sums in how many texts each of them occurs; it is highest for the text that
+    a family of copies comes from.
+    """
+    return _shared_shingles(sets).groupBy("doc_id").agg(F.count("*").alias("common"), F.sum("n").alias("popularity"))
+
+
+def pairs_sharing_rare_shingles(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different components that may reach ``percent``; none that does is left out.
+
+    ``places`` has ``doc_id``, ``component`` and ``n_shingles`` of each text of ``sets``.  With all
+    shingles ordered from rare to frequent, two similar sets share one among their first few:
+    the smaller set has too few others to miss it.  Texts made from one template begin with
+    what is their own, so they don't meet at what the template gives them all.
+    """
+    order = Window.partitionBy("doc_id")
+    ranked = _shared_shingles(sets).join(places, "doc_id").withColumn(
+        # Shingles of no other text come first.
+        "place", F.col("n_shingles") - F.count("*").over(order) + F.row_number().over(order.orderBy("n", "shingle")))
+    first = ranked.where(f"100 * (place - 1) <= {100 - percent} * n_shingles").drop("n")
+    pairs = first.alias("x").join(first.alias("y"), F.expr(
+        f"x.shingle = y.shingle and x.component != y.component and (x.n_shingles, x.doc_id) < (y.n_shingles, y.doc_id) "
+        f"and {100 + percent} * (1 + least(x.n_shingles - x.place, y.n_shingles - y.place)) >= {percent} * (x.n_shingles + y.n_shingles)"))
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
 def near_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -246,8 +269,8 @@ def near_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
 
     Equal sets are one node.  In each band bucket every member is first compared with the
     smallest, then with the most typical one, whose shingles occur most in other texts.  Only
-    members still in different groups are compared among themselves, and only if enough of
-    their shingles occur elsewhere at all.  So a bucket of copies never becomes all its pairs,
+    members still in different groups are compared among themselves, and only if they share
+    one of their rarest shingles.  So a bucket of copies never becomes all its pairs,
     and no link that joins two groups is left out.
     """
     docs = _texts(docs)
@@ -277,13 +300,8 @@ def near_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     links = links.union(check.linked(core))
     found = stored(spark, connected_components(spark, links), "components")
 
-    # Two sets share at most what both share with the typical one and what else each shares with any other.
-    apart = stored(spark, _apart(apart.join(core.select(F.col("a").alias("typical"), F.col("b").alias("doc_id"), F.col("both").alias("core")),
-                                            ["typical", "doc_id"]), found).drop("bucket").distinct(), "apart")
-    pairs = apart.alias("x").join(apart.alias("y"), F.expr(
-        f"x.typical = y.typical and x.component < y.component and {100 + percent} * (least(x.core, y.core) "
-        f"+ least(x.common - x.core, y.common - y.core)) >= {percent} * (x.n_shingles + y.n_shingles)"))
-    pairs = pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    places = stored(spark, _apart(apart, found).select("doc_id", "component", "n_shingles").distinct(), "places")
+    pairs = pairs_sharing_rare_shingles(sets.join(places, "doc_id", "left_semi"), places, percent)
     # These pairs are so close to the limit that sketches would drop few of them.
     links = links.union(check.linked(check.overlaps(pairs, sets)))
     found = stored(spark, connected_components(spark, links), "components")

@@ -7,7 +7,8 @@ import re
 import numpy as np
 import pytest
 
-from larder.llm.near_text import REGISTERS, likely_similar, near_documents, near_groups, shingle_sets, sketch
+from larder.llm.near_text import (REGISTERS, likely_similar, near_documents, near_groups, pairs_sharing_rare_shingles, shingle_sets,
+                                   sketch)
 
 
 def plain_set(text, words):
@@ -90,6 +91,24 @@ def test_groups_equal_all_pairs(spark, words, percent):
     assert got == plain_groups(texts, words, percent)
 
 
+def test_template_texts_are_not_compared_with_each_other(spark):
+    """Texts made up from one template, each with three words of its own, and a few real copies."""
+    texts = {}
+    for k in range(300):
+        words = [f"b{i}" for i in range(100)]
+        words[10], words[40], words[70] = f"x{k}", f"y{k}", f"z{k}"
+        texts[k] = " ".join(words)
+    texts |= {300 + k: texts[50 * k] + " more" for k in range(3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    plain = plain_groups(texts, 3, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_groups(spark, docs, 3, 85).collect()} == plain
+
+    sets = [(k, x.tobytes()) for k, x in zip(texts, shingle_sets(*buffer(texts.values()), 3), strict=True)]
+    places = spark.createDataFrame([(k, k, plain[k][0]) for k in texts], "doc_id long, component long, n_shingles long")
+    pairs = pairs_sharing_rare_shingles(spark.createDataFrame(sets, "doc_id long, shingles binary"), places, 85)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 300), (50, 301), (100, 302)}
+
+
 def test_no_documents(spark):
     assert near_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
