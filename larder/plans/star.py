@@ -305,8 +305,8 @@ def price_history_points(merged: DataFrame) -> DataFrame:
                          F.col("point.date").alias("price_date"), F.col("point.price").alias("price"))
 
 
-def price_comparison(raw_listings: DataFrame) -> DataFrame:
-    """Compare the chains' latest offers per barcode.
+def chain_offers(raw_listings: DataFrame) -> DataFrame:
+    """What each chain (``code``) asks for a barcode now.
 
     An offer is a chain's latest row for a barcode (ties: larger id, then lower price).  If
     it has no price, the chain has no offer; an older price never steps in.
@@ -315,9 +315,14 @@ def price_comparison(raw_listings: DataFrame) -> DataFrame:
     newest = F.max(F.struct(
         F.col("updated_at").isNotNull(), "updated_at", F.col("id").isNotNull(), "id",
         price.isNotNull(), (-price).alias("low"), price.alias("price")))
-    offers = (rel.filter_valid_key(raw_listings, "ean").where(F.col("store.code").isNotNull())
-              .groupBy("ean", F.col("store.code").alias("code")).agg(newest.getField("price").alias("price"))
-              .where("price IS NOT NULL"))
+    return (rel.filter_valid_key(raw_listings, "ean").where(F.col("store.code").isNotNull())
+            .groupBy("ean", F.col("store.code").alias("code")).agg(newest.getField("price").alias("price"))
+            .where("price IS NOT NULL"))
+
+
+def price_comparison(raw_listings: DataFrame) -> DataFrame:
+    """Compare the chains' latest offers per barcode."""
+    offers = chain_offers(raw_listings)
     prices = offers.groupBy("ean", "price").agg(F.array_sort(F.collect_list("code")).alias("codes"), F.count(F.lit(1)).alias("n"))
     return prices.groupBy("ean").agg(
         F.sum("n").alias("chains"), F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"),

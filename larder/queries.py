@@ -20,7 +20,7 @@ from larder.functions import nested as nested_fns
 from larder.functions import text as text_fns
 from larder.operators import quality
 from larder.operators import relational as rel
-from larder.plans import allergens, history, incremental, jobs, refresh, star, upsert
+from larder.plans import allergens, assortment, history, incremental, jobs, refresh, star, upsert, vendors
 from larder.plans import publish as pub
 from larder.session import new_work_dir
 from larder.sources import feeds, landing
@@ -693,3 +693,23 @@ def price_history_points(spark: SparkSession, root: str) -> DataFrame:
 def price_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per barcode the lowest and highest price that chains ask now, and who is cheapest."""
     return star.price_comparison(_raw(spark, root, "raw_listings"))
+
+
+def category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Products and median price at every level of the category hierarchy."""
+    return assortment.category_rollup(_raw(spark, root, "raw_listings"))
+
+
+def chain_price_level(spark: SparkSession, root: str) -> DataFrame:
+    """How dear each retail chain is overall, compared through shared products only."""
+    return assortment.chain_price_level(_raw(spark, root, "raw_listings"))
+
+
+def undeclared_allergens(spark: SparkSession, root: str) -> DataFrame:
+    """Allergens that a product's ingredients name but its declaration leaves out."""
+    return allergens.undeclared_allergens(_raw(spark, root, "raw_listings"), _raw(spark, root, "raw_registry"))
+
+
+def vendor_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors that are one company under several names, by shared location numbers."""
+    return vendors.vendor_companies(spark, _raw(spark, root, "raw_listings"), _raw(spark, root, "raw_registry"))
