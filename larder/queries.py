@@ -20,7 +20,7 @@ from larder.functions import nested as nested_fns
 from larder.functions import text as text_fns
 from larder.operators import quality
 from larder.operators import relational as rel
-from larder.plans import allergens, assortment, history, incremental, jobs, refresh, star, upsert, vendors
+from larder.plans import allergens, assortment, history, incremental, jobs, refresh, star, stores, upsert, vendors
 from larder.plans import publish as pub
 from larder.session import new_work_dir
 from larder.sources import feeds, landing
@@ -713,3 +713,8 @@ def undeclared_allergens(spark: SparkSession, root: str) -> DataFrame:
 def vendor_companies(spark: SparkSession, root: str) -> DataFrame:
     """Vendors that are one company under several names, by shared location numbers."""
     return vendors.vendor_companies(spark, _raw(spark, root, "raw_listings"), _raw(spark, root, "raw_registry"))
+
+
+def nearest_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """Each physical store's nearest store of another chain."""
+    return stores.nearest_competitors(spark, _raw(spark, root, "raw_stores"))
