@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import LISTING_ALLERGEN_FLAGS, REGISTRY_ALLERGEN_FLAGS
 from larder.operators import relational as rel
 from larder.plans import star
+from larder.session import new_work_dir
 
 # Flags that say a product is free of an allergen.
 LISTING_FREE_FLAG, REGISTRY_FREE_FLAG = "NO", "Fri"
@@ -58,7 +59,9 @@ def undeclared_allergens(raw_listings: DataFrame, raw_registry: DataFrame) -> Da
 
     Every allergen name of either source is searched for, also inside longer words, but not
     inside a longer allergen name.  Ingredients meet only the names that begin with two
-    letters found in them, so no text is compared with the whole list.
+    letters found in them, so no text is compared with the whole list.  The list is stored
+    first: only then does Spark know before the join how short it is, and sends it to the
+    texts instead of every text, once for each pair of letters in it, to the list.
     """
     listings = rel.latest_per_key(rel.filter_valid_key(raw_listings, "ean").select("ean", "updated_at", "id", "ingredients", "allergens"),
                                   ["ean"], star.listing_order())
@@ -76,6 +79,9 @@ def undeclared_allergens(raw_listings: DataFrame, raw_registry: DataFrame) -> Da
     names = (raw_listings.select(F.explode("allergens.display_name").alias("name"))
              .union(raw_registry.select(F.explode("allergener.allergen"))).distinct()
              .select(plain_name(F.col("name")).alias("name")).where("name != ''").distinct())
+    stored = new_work_dir(raw_listings.sparkSession, "allergen_names")
+    names.write.parquet(stored)
+    names = raw_listings.sparkSession.read.parquet(stored)
     letters = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit("(?s)(?=(..))"), F.lit(1)),
                                         F.regexp_extract_all("text", F.lit("(?s)(.)"), F.lit(1))))
     found = (products.withColumn("begin", F.explode(letters))

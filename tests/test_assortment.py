@@ -118,6 +118,16 @@ def test_undeclared_allergens_of_the_tables(spark, data_root):
     assert len(found) == len(set(found)) and set(found) == expected and expected
 
 
+def test_texts_are_not_moved_to_the_names(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the raw tables have
+    try:
+        found = q.undeclared_allergens(spark, f"{data_root}/sf0.01")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(ean" in plan and "hashpartitioning(begin" not in plan
+
+
 def test_longer_names_hide_shorter_ones(spark):
     """Ingredients and odd allergen names made up for the test."""
     names = ["nøtter", "Peanøtter ", "melk", "aa", "aab", r"x\Ey", "e", "😀b"]
