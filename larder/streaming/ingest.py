@@ -18,7 +18,7 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
     replaces its own earlier attempt instead of appending twice.
     """
     lines = landing.number_lines(batch)
-    good = landing.read_lines(lines)
+    good = landing.read_lines(lines).where(landing.route_kind() == kind)
     status = landing.check_objects(good, [kind]).checkpoint()
     rows = landing.accepted_records(good, status, kind)
     rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
@@ -27,16 +27,23 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
 
 
 def stream_ingest(spark: SparkSession, landing_root: str, checkpoint: str, table_path: str,
-                  rejects_path: str, kind: str = "listings", max_files: int | None = None) -> None:
+                  rejects_path: str, kind: str = "listings", max_files: int | None = None,
+                  max_bytes: int | None = None) -> None:
     """Run the landing stream until every landed object has been loaded once.
 
     The file source records the objects it has handed out in ``checkpoint``;
     a restart resumes after them, so nothing is lost or loaded twice.  The
     trigger processes what has landed and stops, which suits a scheduled run.
+
+    ``max_bytes`` limits a micro-batch by the size of its objects (one larger object is a
+    batch of its own), so a landing of many small objects takes few batches;
+    ``max_files`` limits it by their number.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     source = reader.load(landing_root).select(
         "value", F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"))
