@@ -20,6 +20,18 @@ GOOD = json.dumps({"id": 1, "ean": "7000000000001", "name": "Test æøå", "weig
                    "updated_at": "2024-01-02T00:30:00+02:00"})
 
 
+def test_numbering_moves_no_line(spark, tmp_path):
+    (tmp_path / "vda_product_data_20240207.ndjson").write_text('{"gtin": "1"}\n' * 3, encoding="utf-8")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        lines = landing.read_landed(spark, str(tmp_path))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_read_landed_numbers_lines_per_file(spark, tmp_path):
     root = tmp_path / "landing"
     (root / "kassal_product_data_20240207.ndjson").mkdir(parents=True)
