@@ -282,14 +282,23 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())]))
 
 
+def _cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([x.decode("utf-8", "ignore") for x in _cut(texts, spans).field("kept").to_pylist()], pa.string())
+
+
+def _with_spans(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a last column of found spans, NULL where nothing repeats, and its name."""
+    name, other_id = free_name(docs, "repeated_spans_found"), free_name(docs, "spans_doc_id")
+    spans = repeated_spans(spark, docs).select(F.col("doc_id").alias(other_id), F.col("spans").alias(name))
+    return docs.join(spans, docs["doc_id"] == F.col(other_id), "left").drop(other_id), name
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Column, Column]:
     """``docs`` with a column of found spans, and expressions for the kept bytes and the number of cuts.
 
     All rows and columns stay; the added column comes last.
     """
-    name, other_id = free_name(docs, "repeated_spans_found"), free_name(docs, "spans_doc_id")
-    spans = repeated_spans(spark, docs).select(F.col("doc_id").alias(other_id), F.col("spans").alias(name))
-    joined = docs.join(spans, docs["doc_id"] == F.col(other_id), "left").drop(other_id)
+    joined, name = _with_spans(spark, docs)
     cut = F.when(F.col(name).isNotNull(), F.arrow_udf(_cut, "struct<kept:binary,n_spans:long>")(F.coalesce("text", F.lit("")), F.coalesce(name, F.array())))
     return joined, F.coalesce(cut["kept"], F.coalesce("text", F.lit("")).cast("binary")), F.coalesce(cut["n_spans"], F.lit(0))
 
@@ -300,11 +309,13 @@ def texts_without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Characters of which a cut left only a part go too, and ``n_chars`` follows the new text
     if there is such a column.
     """
-    joined, kept, n_spans = without_repeats(spark, docs)
-    whole = F.arrow_udf(lambda x: pa.array([y.decode("utf-8", "ignore") for y in x.to_pylist()], pa.string()), "string")
-    found, cuts = joined.columns[-1], free_name(joined, "repeats_cut")
-    rows = joined.withColumns({cuts: n_spans, "text": F.when(F.col(found).isNotNull(), whole(kept)).otherwise(F.col("text"))})
-    rows = rows.where((F.col(cuts) == 0) | (F.trim("text") != "")).drop(cuts, found)
+    joined, found = _with_spans(spark, docs)
+    repeats = F.col(found).isNotNull()
+    # Spark copies a deterministic function into every filter and column that uses its result, each with a Python worker.
+    cut = F.arrow_udf(_cut_text, "string").asNondeterministic()
+    text = cut(F.coalesce(F.when(repeats, F.col("text")), F.lit("")), F.coalesce(found, F.array()))
+    rows = joined.withColumn("text", F.when(repeats, text).otherwise(F.col("text")))
+    rows = rows.where(~repeats | (F.trim("text") != "")).drop(found)
     return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 

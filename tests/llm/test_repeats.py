@@ -7,7 +7,7 @@ import random
 import pytest
 
 from larder.llm import repeats
-from larder.llm.repeats import unrepeated_documents, without_repeats
+from larder.llm.repeats import texts_without_repeats, unrepeated_documents, without_repeats
 
 
 def plain(texts, length=100):
@@ -86,3 +86,15 @@ def test_a_common_line_is_never_sorted_in_one_task(spark, monkeypatch, most):
     expected, got = plain(texts), found(spark, docs)
     assert {k: (got[k], expected[k]) for k in expected if got.get(k) != expected[k]} == {}
     assert sorted_rows[0] > most >= sorted_rows[-1]
+
+
+def test_texts_pass_through_python_once(spark):
+    rng = random.Random(4)
+    passage = "é" + "".join(rng.choices("abcd ", k=120)) + "é"
+    # Made-up texts: one repeats whole, one with half a letter more than the passage (é and è share their first byte).
+    rows = [(1, "one " + passage, 0), (2, passage, 0), (3, passage[:-1] + "è end", 0), (4, None, None), (5, " ", 0), (6, "plain", 0)]
+    cut = texts_without_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
+    assert {(r.doc_id, r.text, r.n_chars) for r in cut.collect()} == {
+        (1, "one " + passage, 126), (3, " end", 4), (4, None, None), (5, " ", 1), (6, "plain", 5)}
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
